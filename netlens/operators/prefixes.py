@@ -16,6 +16,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from netlens.functions import inet as I
 from netlens.operators import ordered
@@ -235,7 +236,13 @@ def _v4_blocks(s: Column, e: Column) -> Column:
     )
 
 
-@F.pandas_udf("array<struct<hi:bigint,lo:bigint,masklen:int>>")
+@F.pandas_udf(
+    T.ArrayType(
+        T.StructType(
+            [T.StructField("hi", T.LongType()), T.StructField("lo", T.LongType()), T.StructField("masklen", T.IntegerType())]
+        )
+    )
+)
 def _v6_blocks(s_h: pd.Series, s_l: pd.Series, e_h: pd.Series, e_l: pd.Series) -> pd.Series:
     """Minimal aligned IPv6 blocks covering [s, e]; words in unsigned-ordered form."""
 

@@ -9,7 +9,7 @@ with range partitions (see :mod:`netlens.operators.ordered`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlens.functions import inet as I
@@ -235,5 +235,11 @@ def ballots_to_json(ballots: DataFrame) -> DataFrame:
     """One JSON vote document per block from ballot rows (block, asn, label, n)."""
     per_owner = ballots.groupBy("block_number", "asn").agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("votes"))
     return per_owner.groupBy("block_number").agg(
-        F.to_json(F.array_sort(F.collect_list(F.struct("asn", "votes")))).alias("doc")
+        F.to_json(F.array_sort(F.collect_list(F.struct("asn", "votes")), _by_asn)).alias("doc")
     )
+
+
+def _by_asn(left: Column, right: Column) -> Column:
+    """Order owner entries by ASN text, NULL first; maps themselves are not comparable."""
+    a, b = F.coalesce(left.asn, F.lit("")), F.coalesce(right.asn, F.lit(""))
+    return F.when(a < b, -1).when(a > b, 1).otherwise(0)

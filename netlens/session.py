@@ -11,12 +11,19 @@ from pyspark.sql import SparkSession
 _LOCAL_SCRATCH: dict[int, str] = {}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "netlens") -> SparkSession:
-    """A session with UTC time, adaptive execution and no web UI."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "netlens", driver_memory: str = "8g"
+) -> SparkSession:
+    """A session with UTC time, adaptive execution and no web UI.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local
+    mode); on a cluster it comes from the submit configuration.
+    """
     spark = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -350,3 +350,13 @@ def v4_from_long(value: Column, masklen=32) -> Column:
     return F.struct(
         F.lit(4).alias("family"), _long(0).alias("hi"), value.cast("bigint").alias("lo"), m.cast("int").alias("masklen")
     ).cast(INET_TYPE)
+
+
+def broadcast_text(a) -> Column:
+    """Canonical bare text of the prefix's last address."""
+    return _bind(broadcast(a), address_text)
+
+
+def next_address_text(a) -> Column:
+    """Canonical bare text of the address after the prefix; NULL past the end."""
+    return _bind(next_address(a), address_text)

@@ -86,7 +86,6 @@ def top_entity_by_path(
     o = orders.join(c, orders.o_custkey == c.c_custkey, "left_semi").select("o_orderkey")
     li = lineitem.select("l_orderkey", "l_suppkey").join(o, lineitem.l_orderkey == o.o_orderkey, "left_semi")
     counts = li.groupBy("l_suppkey").agg(F.count(F.lit(1)).alias("items"))
-    top = counts.orderBy(F.col("items").desc(), F.col("l_suppkey").asc()).limit(1)
-    return top.join(supplier.select("s_suppkey", "s_name"), top.l_suppkey == supplier.s_suppkey).select(
-        F.col("s_suppkey").cast("bigint"), "s_name", F.col("items").cast("bigint")
-    )
+    named = counts.join(supplier.select("s_suppkey", "s_name"), counts.l_suppkey == supplier.s_suppkey)
+    top = named.orderBy(F.col("items").desc(), F.col("s_suppkey").asc()).limit(1)
+    return top.select(F.col("s_suppkey").cast("bigint"), "s_name", F.col("items").cast("bigint"))

@@ -15,7 +15,7 @@ from netlens.functions import inet as I
 from netlens.operators import prefixes as P
 from netlens.operators import reconcile as R
 from netlens.operators import relational
-from netlens.session import run_folder
+from netlens.session import ensure_checkpoint_dir, run_folder
 from netlens.sources.tables import scan_table
 
 STATUS_COLUMNS = ["db_name", "asn", "cidr", "description", "block", "block_number", "cidr_status", "asn_status", "ip_status"]
@@ -135,13 +135,18 @@ def flow_asn_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Flows are first reduced to (day, host) with a map-side partial aggregate,
     so the enrichment join sees one row per host and day, never every flow.
+    That reduction is checkpointed: the host list and the final join both
+    read it, and the flows are scanned once.
     """
     from netlens.functions.timefuncs import bucket_start
     from netlens.operators.rollups import both_bytes
 
     flows = scan_table(spark, tables_dir, "flows", ["time", "ip", "bsc", "bcs"])
-    per_host = flows.groupBy(bucket_start("time", "day").alias("day"), "ip").agg(
-        F.sum(both_bytes()).alias("bytes"), F.count(F.lit(1)).alias("flows")
+    ensure_checkpoint_dir(spark)
+    per_host = (
+        flows.groupBy(bucket_start("time", "day").alias("day"), "ip")
+        .agg(F.sum(both_bytes()).alias("bytes"), F.count(F.lit(1)).alias("flows"))
+        .checkpoint(eager=True)
     )
     hosts = I.with_inet(per_host.select("ip").distinct(), "ip", "addr", allow_mask=False)
     asn = P.longest_prefix_match(

@@ -16,6 +16,10 @@ def build_session(
 ) -> SparkSession:
     """A session with UTC time, adaptive execution and no web UI.
 
+    Constraint propagation is off: the address expressions are large, and
+    inferring NOT NULL constraints for every join key copies them into
+    filters, which made planning the prefix joins ten times slower.
+
     ``driver_memory`` only takes effect when this call starts the JVM (local
     mode); on a cluster it comes from the submit configuration.
     """
@@ -31,6 +35,7 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.constraintPropagation.enabled", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

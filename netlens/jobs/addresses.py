@@ -3,7 +3,7 @@ range-to-prefix conversion and octet helpers.
 
 All parsing and formatting are native column expressions from
 :mod:`netlens.functions.inet`; the only shuffles are the ``distinct`` that
-each job's contract asks for and the range-partitioned numbering of
+each job's output is defined by and the range-partitioned numbering of
 :func:`sort_by_address`.
 """
 

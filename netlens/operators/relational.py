@@ -68,8 +68,17 @@ def partition_total(df: DataFrame, keys: Sequence[str], value: str, name: str =
 
 
 def prefix_lists_by_owner(df: DataFrame, keys: Sequence[str], col: str, out: str = "cidrs") -> DataFrame:
-    """Per owner key (NULL keys dropped), every ``col`` value, repeats kept, sorted as text."""
-    return df.dropna(subset=list(keys)).groupBy(*keys).agg(F.array_sort(F.collect_list(col)).alias(out))
+    """Per owner key (NULL keys dropped), every ``col`` value, repeats kept, sorted as text.
+
+    NULL values are kept too, after the texts: ``collect_list`` skips them, so
+    they are counted and appended.
+    """
+    nulls = F.array_repeat(F.lit(None).cast("string"), F.count_if(F.col(col).isNull()).cast("int"))
+    return (
+        df.dropna(subset=list(keys))
+        .groupBy(*keys)
+        .agg(F.concat(F.array_sort(F.collect_list(col)), nulls).alias(out))
+    )
 
 
 def top_entity_by_path(

@@ -60,33 +60,27 @@ def carry_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _v4_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ipv4_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reconciled IPv4 listings (the input of the vote and the agreement counts)."""
     return _status(spark, tables_dir).filter(F.col("family") == 4)
 
 
 def block_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per anchor block: listings and distinct sources agreeing and disagreeing with the anchor owner."""
-    return R.block_agreement(_v4_status(spark, tables_dir))
+    return R.block_agreement(ipv4_status(spark, tables_dir))
 
 
 def agreement_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blocks per (agreeing, disagreeing) source count with a share and a repeatable sample."""
-    return R.agreement_histogram(R.block_agreement(_v4_status(spark, tables_dir)))
+    return R.agreement_histogram(R.block_agreement(ipv4_status(spark, tables_dir)))
 
 
 def asn_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One elected owner ASN per anchor block."""
-    ballots, counts = R.vote_inputs(_v4_status(spark, tables_dir))
+    ballots, counts = R.vote_inputs(ipv4_status(spark, tables_dir))
     return R.asn_vote(ballots, counts)
 
 
-def json_ballots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Vote documents as JSON text per block, read back and flattened into ballot rows."""
-    ballots, _ = R.vote_inputs(_v4_status(spark, tables_dir))
-    docs = R.ballots_to_json(ballots)
-    return R.parse_ballot_json(docs, "doc").select("block_number", "asn", "label", F.col("n").cast("bigint"))
-
-
 # ------------------------------------------------------------ enrichment
 
 

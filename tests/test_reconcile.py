@@ -100,3 +100,61 @@ def test_reconcile_and_block_agreement(spark, request, folder):
     want_b = {k: (v[0], len(v[1]), len(v[2])) for k, v in blocks.items()}
     got_b = {x.block_number: (x.cidrs, x.istrue, x.isfalse) for x in prefixes.block_agreement(spark, tables).collect()}
     assert got_b == want_b
+
+
+WEIGHTS = {"equals": 3, "contains": 2, "is contained within": 1}
+
+
+def _voters(rows):
+    out = []
+    for r in rows:
+        if r["p"][0].version != 4 or r["block_number"] < 1 or r["asn"] is None:
+            continue
+        a = r["the_anchor"]
+        rel = _relation(r["p"], a["p"]) if a else None
+        same = a is not None and a["asn"] is not None and r["asn"] == a["asn"]
+        out.append((r["block_number"], r["asn"], r["db_name"], rel, same))
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_asn_vote(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    per = defaultdict(lambda: defaultdict(lambda: [set(), 0, 0]))
+    for block, asn, db, rel, same in _voters(_rows(tables)):
+        e = per[block][asn]
+        e[0].add(db)
+        if rel is not None:
+            e[1] += WEIGHTS[rel] if same else -WEIGHTS[rel]
+            e[2] += 1
+    want = {}
+    for block, owners in per.items():
+        cands = sorted(((-(len(e[0]) + abs(e[1])), asn) for asn, e in owners.items() if e[2] > 0))
+        win = None
+        if cands:
+            win = cands[0]
+            if win[1] == "-" and len(owners) > 1:
+                others = [c for c in cands if c[1] != "-"]
+                win = others[0] if others else None
+        want[block] = (win[1], -win[0]) if win else (None, None)
+    got = {r.block_number: (r.asn, r.score) for r in prefixes.asn_vote(spark, tables).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_agreement_histogram(spark, request, folder):
+    import hashlib
+
+    tables = request.getfixturevalue(folder)
+    blocks = {r.block_number: (r.cidrs, r.istrue, r.isfalse) for r in prefixes.block_agreement(spark, tables).collect()}
+    groups = defaultdict(list)
+    for b, (cidrs, t, f) in blocks.items():
+        groups[(t, f)].append(b)
+    total = len(blocks)
+    want = {}
+    for key, members in groups.items():
+        sample = sorted(members, key=lambda b: hashlib.md5(f"7:{b}".encode()).hexdigest())[:3]
+        want[key] = (len(members), len(members) * 100 // total, sample, blocks[sample[0]][0])
+    got = {(r.istrue, r.isfalse): (r.blocks, r.percent, list(r.sample), r.sample_cidrs)
+           for r in prefixes.agreement_histogram(spark, tables).collect()}
+    assert got == want

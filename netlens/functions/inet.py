@@ -82,18 +82,59 @@ def with_inet(df: DataFrame, text_col: str, out: str, allow_mask: bool = True) -
     """Add ``out``, the parsed address struct of ``text_col`` (NULL if malformed).
 
     ``a.b.c.d``, ``a.b.c.d/n``, IPv6 text and ``v6/n`` are accepted; a missing
-    mask means a host (/32 or /128).  Host bits are kept.
-
-    The parse is one expression whose intermediate values are bound once as
-    lambda variables, so the optimizer keeps ``out`` as a computed column:
-    a plain struct of sub-expressions would be copied into every later use
-    of each field, and planning grew with the square of the joins using it.
+    mask means a host (/32 or /128).  Host bits are kept.  The work is split
+    into successive projections so each sub-expression is computed once.
     """
-    return df.withColumn(out, parse_inet(F.col(text_col), allow_mask))
+    tmp = f"__{out}"
+    t = F.col(f"{tmp}_t")
+    df = df.withColumn(f"{tmp}_t", _strip(F.col(text_col)))
+    df = df.withColumn(f"{tmp}_a", F.lower(F.substring_index(t, "/", 1))).withColumn(
+        f"{tmp}_m",
+        F.when(t.contains("/"), F.when(F.size(F.split(t, "/", -1)) == 2, F.substring_index(t, "/", -1)).otherwise(F.lit("x"))),
+    )
+    a, m = F.col(f"{tmp}_a"), F.col(f"{tmp}_m")
+    df = df.withColumn(f"{tmp}_v4", F.when(a.rlike(_V4_RE), F.split(a, r"\.")))
+    df = df.withColumn(f"{tmp}_g", F.when(F.col(f"{tmp}_v4").isNull(), _v6_groups(a)))
+    v4p, g = F.col(f"{tmp}_v4"), F.col(f"{tmp}_g")
+    g_ok = F.forall(g, lambda x: x.rlike(_HEX_GROUP_RE))
+    df = df.withColumn(
+        f"{tmp}_f", F.when(v4p.isNotNull(), F.lit(4)).when(g.isNotNull() & g_ok, F.lit(6))
+    )
+    fam = F.col(f"{tmp}_f")
+    w = F.when(fam == 4, F.lit(32)).otherwise(F.lit(128))
+    masklen = F.when(m.isNull(), w).when(m.rlike(_LEN_RE), m.cast("int"))
+    df = df.withColumn(f"{tmp}_len", F.when(fam.isNotNull() & (masklen <= w), masklen))
+    if not allow_mask:
+        df = df.withColumn(f"{tmp}_len", F.when(m.isNull(), F.col(f"{tmp}_len")))
+    ln = F.col(f"{tmp}_len")
+    v4 = (
+        shift_left(F.element_at(v4p, 1).cast("bigint"), F.lit(24))
+        + shift_left(F.element_at(v4p, 2).cast("bigint"), F.lit(16))
+        + shift_left(F.element_at(v4p, 3).cast("bigint"), F.lit(8))
+        + F.element_at(v4p, 4).cast("bigint")
+    )
+    padded = F.transform(g, lambda x: F.lpad(x, 4, "0"))
+    v6_hi = F.conv(F.array_join(F.slice(padded, 1, 4), ""), 16, -10).cast("bigint")
+    v6_lo = F.conv(F.array_join(F.slice(padded, 5, 4), ""), 16, -10).cast("bigint")
+    value = F.when(
+        ln.isNotNull(),
+        F.struct(
+            fam.alias("family"),
+            F.when(fam == 4, _long(0)).otherwise(v6_hi).alias("hi"),
+            F.when(fam == 4, v4).otherwise(v6_lo).alias("lo"),
+            ln.alias("masklen"),
+        ),
+    ).cast(INET_TYPE)
+    df = df.withColumn(out, value)
+    return df.drop(*[f"{tmp}_{k}" for k in ("t", "a", "m", "v4", "g", "f", "len")])
 
 
 def parse_inet(text, allow_mask: bool = True) -> Column:
-    """The parsed address struct of ``text`` as a column (NULL if malformed)."""
+    """Column form of :func:`with_inet` for small, one-off uses.
+
+    Prefer :func:`with_inet` on large tables; this inlines the parse into
+    one expression.
+    """
     col = _c(text)
     return F.element_at(
         F.transform(F.array(_strip(col)), lambda t: _parse_one(t, allow_mask)), 1

@@ -99,10 +99,12 @@ def apply_line_rules(
         taken, ["_host", "_text"], "left"
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    left = F.col("_all") - F.coalesce("_taken", F.lit(0))
+    # One comparison over both sides of the join: a filter on it stays above the join, where the counts are
+    # ready, instead of being split up and computing the text counts anew for every part.
+    left = F.when(failed, F.lit(-1)).otherwise(100 * (F.col("_all") - F.coalesce("_taken", F.lit(0))))
     return judged.select(
         *counted.columns,
         failed.alias("base_failed"),
-        (~failed & (100 * left >= min_left_percent * F.col("_all"))).alias("kept"),
+        (left >= min_left_percent * F.col("_all")).alias("kept"),
         without_lines(F.col(text_col), F.col("_keys")).alias("kept_text"),
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,9 +74,5 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder under the shared root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/netlens-runs/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique path under the shared root for one run of a job; Spark makes the folder when it writes there."""
+    return f"{checkpoint_root(spark)}/netlens-runs/{job}/{uuid.uuid4().hex}"

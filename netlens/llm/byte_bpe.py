@@ -196,8 +196,9 @@ class ByteBpe:
             lowest = np.minimum.reduceat(rank, heads)
             ended = lowest == self.size
             if ended.any():
-                for head, count in zip(heads[ended].tolist(), counts[ended].tolist(), strict=True):
-                    out[owner[head]] = ids[head : head + count].astype("<u4").tobytes()
+                packed, done = ids.astype("<u4").tobytes(), heads[ended]
+                for piece, a, b in zip(owner[done].tolist(), (4 * done).tolist(), (4 * (done + counts[ended])).tolist(), strict=True):
+                    out[piece] = packed[a:b]
                 live = np.repeat(~ended, counts)
                 ids, owner, rank = ids[live], owner[live], rank[live]
                 continue
@@ -224,7 +225,7 @@ class ByteBpe:
             pieces = [text[a:b] for a, b in zip(at, [*at[1:], len(text)], strict=True)]
             if len(self.cache) > MAX_CACHED_PIECES:
                 self.cache.clear()
-            new = list(set(pieces) - self.cache.keys())
+            new = [piece for piece in set(pieces) if piece not in self.cache]
             found = self.merge([piece.encode("utf-8", "surrogatepass") for piece in new])
             self.cache.update(zip(new, found, strict=True))
             from_piece = np.searchsorted(starts, joined.starts)

@@ -78,6 +78,15 @@ def _v6_groups(addr: Column) -> Column:
     return F.when(shape_ok & (F.size(full) == 8), full)
 
 
+def _without_dotted_tail(addr: Column) -> Column:
+    """IPv6 text that ends in a dotted IPv4 address, with that tail as two hex groups; other text unchanged."""
+    tail = F.substring_index(addr, ":", -1)
+    octets = F.split(tail, r"\.")
+    pair = [F.lower(F.hex(F.get(octets, i).cast("bigint") * 256 + F.get(octets, i + 1).cast("bigint"))) for i in (0, 2)]
+    head = F.left(addr, F.length(addr) - F.length(tail))
+    return F.when(addr.contains(":") & tail.rlike(_V4_RE), F.concat(head, pair[0], F.lit(":"), pair[1])).otherwise(addr)
+
+
 def with_inet(df: DataFrame, text_col: str, out: str, allow_mask: bool = True) -> DataFrame:
     """Add ``out``, the parsed address struct of ``text_col`` (NULL if malformed).
 
@@ -93,6 +102,7 @@ def with_inet(df: DataFrame, text_col: str, out: str, allow_mask: bool = True) -
         F.when(t.contains("/"), F.when(F.size(F.split(t, "/", -1)) == 2, F.substring_index(t, "/", -1)).otherwise(F.lit("x"))),
     )
     a, m = F.col(f"{tmp}_a"), F.col(f"{tmp}_m")
+    df = df.withColumn(f"{tmp}_a", _without_dotted_tail(a))
     df = df.withColumn(f"{tmp}_v4", F.when(a.rlike(_V4_RE), F.split(a, r"\.")))
     df = df.withColumn(f"{tmp}_g", F.when(F.col(f"{tmp}_v4").isNull(), _v6_groups(a)))
     v4p, g = F.col(f"{tmp}_v4"), F.col(f"{tmp}_g")

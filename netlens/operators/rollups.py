@@ -62,18 +62,12 @@ def filter_regex_tag(df: DataFrame, col: str, pattern: str) -> DataFrame:
 def filter_by_bounds(df: DataFrame, buckets: DataFrame, bucket_col: str, resolution_micros: int) -> DataFrame:
     """Keep rows from the first bucket's start to the last bucket's end.
 
-    The bounds are one aggregated row (always exactly one), broadcast.
-    No buckets means NULL bounds and so no rows.
+    The bounds are scalar subqueries, which reach the Parquet scan.  No
+    buckets means NULL bounds and so no rows.
     """
-    bounds = buckets.agg(
-        F.min(bucket_col).alias("__lo"),
-        F.timestamp_micros(F.unix_micros(F.max(bucket_col)) + F.lit(resolution_micros)).alias("__hi"),
-    )
-    return (
-        df.crossJoin(F.broadcast(bounds))
-        .filter((F.col("time") >= F.col("__lo")) & (F.col("time") < F.col("__hi")))
-        .drop("__lo", "__hi")
-    )
+    low = buckets.agg(F.min(bucket_col)).scalar()
+    high = buckets.agg(F.timestamp_micros(F.unix_micros(F.max(bucket_col)) + F.lit(resolution_micros))).scalar()
+    return df.filter((F.col("time") >= low) & (F.col("time") < high))
 
 
 def rollup_time(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], resolution: str, start=None, end=None) -> DataFrame:

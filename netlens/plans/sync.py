@@ -28,7 +28,7 @@ INT_FIELDS = ["payload", *VALUES]
 ACTIONS = ["insert", "delete", "update", "unchanged"]
 
 # A base-10 integer: optional sign, then digits only.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def clean_field(col: Column) -> Column:
@@ -42,18 +42,19 @@ def to_int(text: Column) -> Column:
     return F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
 
 
-def parse_lines(raw: DataFrame, order: str = "line_no") -> DataFrame:
+def parse_lines(raw: DataFrame, order: str = "line_no", need_key: bool = True) -> DataFrame:
     """Clean and type raw snapshot lines; flag each with a rejection reason.
 
     Output: ``order``, the five typed fields and ``reason`` (NULL for a valid
     line).  Lines whose fields are all empty are dropped, as blank lines.
+    With ``need_key`` a line without one of the key fields is rejected too.
     """
     cleaned = raw.select(order, *[clean_field(F.col(c)).alias(c) for c in FIELDS])
     cleaned = cleaned.filter(F.coalesce(*[F.col(c) for c in FIELDS]).isNotNull())
     bad_int = [F.col(c).isNotNull() & to_int(F.col(c)).isNull() for c in INT_FIELDS]
     reason = (
-        F.when(F.col("ip").isNull(), F.lit("empty ip"))
-        .when(F.col("payload").isNull(), F.lit("empty payload"))
+        F.when(F.lit(need_key) & F.col("ip").isNull(), F.lit("empty ip"))
+        .when(F.lit(need_key) & F.col("payload").isNull(), F.lit("empty payload"))
         .when(bad_int[0], F.lit("payload is not an int"))
     )
     for c, bad in zip(VALUES, bad_int[1:]):
@@ -195,12 +196,13 @@ def dedup_raw_last_wins(feed: DataFrame) -> DataFrame:
 def load_typed_csv(spark: SparkSession, fields: DataFrame, report_path: str) -> DataFrame:
     """Typed snapshot rows of a CSV read into string ``fields`` (with ``line``).
 
+    An empty field is NULL, a key field too; only non-integers are rejected.
     Rejected lines go to ``report_path`` with their line number and reason;
     the valid ones are numbered ``pos`` from 1 in file order.
     """
     from netlens.operators import ordered
 
-    parsed = parse_lines(fields, order="line")
+    parsed = parse_lines(fields, order="line", need_key=False)
     rejected(parsed, order="line").write.mode("errorifexists").parquet(report_path)
     valid = parsed.filter(F.col("reason").isNull()).select("line", *FIELDS)
     numbered = ordered.with_position(valid, [F.col("line")], "pos")

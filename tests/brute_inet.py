@@ -24,8 +24,6 @@ def parse(text, allow_mask: bool = True):
         a = ipaddress.ip_address(addr)
     except ValueError:
         return None
-    if a.version == 6 and "." in addr:
-        return None
     ml = int(m) if slash else a.max_prefixlen
     if ml > a.max_prefixlen:
         return None

@@ -118,3 +118,13 @@ def test_sort_by_address(spark, odd):
     rows.sort(key=lambda x: x[0])
     want = [(i + 1, d, c, a) for i, (_, d, c, a) in enumerate(rows)]
     assert sorted(got) == want
+
+
+def test_ipv6_with_a_dotted_tail(spark):
+    from netlens.functions.inet import with_inet
+
+    texts = ["::ffff:1.2.3.4", "64:ff9b::192.0.2.1", "1:2:3:4:5:6:7.8.9.10/120", "::1.2.3.256", "1:2:3:4:5:6:7:1.2.3.4"]
+    rows = with_inet(spark.createDataFrame([(t,) for t in texts], "t string"), "t", "a").collect()
+    same = with_inet(spark.createDataFrame([("::ffff:102:304",)], "t string"), "t", "a").first()
+    assert rows[0].a == same.a
+    assert [r.a and r.a.family for r in rows] == [6, 6, 6, None, None]

@@ -104,14 +104,14 @@ def train_subwords(
 ) -> SubwordModel:
     """Train n-gram vectors and softmax weights together, by Adam on each text's most toxic window.
 
-    Each epoch picks the windows anew with the vectors trained so far.  Both
-    classes weigh the same in total, since toxic texts are rare.
+    Each epoch picks the windows anew with the vectors trained so far.  Every
+    text weighs the same: more weight on the rare toxic ones makes a small
+    sample flag many clean texts.
     """
     label = np.asarray(toxic, float)
     if len(label) == 0 or label.min() == label.max():
         return SubwordModel(np.zeros(BUCKETS, np.float32), 30.0 if len(label) and label[0] else -30.0)
     rng = np.random.default_rng(seed)
-    weight = np.where(label == 1, 0.5 / label.mean(), 0.5 / (1 - label.mean()))
     vectors, weights, bias = rng.normal(0, 0.1, (BUCKETS, size)), rng.normal(0, 0.1, size), 0.0
     first, second = np.zeros((BUCKETS + 1, size)), np.zeros((BUCKETS + 1, size))
     step = 0
@@ -124,7 +124,7 @@ def train_subwords(
             share = 1 / np.maximum(length, 1)
             mean = np.stack([np.bincount(row, vectors[own, d], len(batch)) for d in range(size)], 1) * share[:, None]
             chance = 1 / (1 + np.exp(-np.clip(mean @ weights + bias, -30, 30)))
-            error = (chance - label[batch]) * weight[batch] / len(batch)
+            error = (chance - label[batch]) / len(batch)
             pull = np.bincount(own, (error * share)[row], BUCKETS)
             part = np.append(np.flatnonzero(pull), BUCKETS)  # the last row holds the softmax weights' moments
             slope = np.vstack([pull[part[:-1], None] * weights, error @ mean])

@@ -139,52 +139,6 @@ def with_inet(df: DataFrame, text_col: str, out: str, allow_mask: bool = True) -
     return df.drop(*[f"{tmp}_{k}" for k in ("t", "a", "m", "v4", "g", "f", "len")])
 
 
-def parse_inet(text, allow_mask: bool = True) -> Column:
-    """Column form of :func:`with_inet` for small, one-off uses.
-
-    Prefer :func:`with_inet` on large tables; this inlines the parse into
-    one expression.
-    """
-    col = _c(text)
-    return F.element_at(
-        F.transform(F.array(_strip(col)), lambda t: _parse_one(t, allow_mask)), 1
-    )
-
-
-def _parse_one(t: Column, allow_mask: bool) -> Column:
-    addr = F.lower(F.substring_index(t, "/", 1))
-    len_txt = F.when(t.contains("/"), F.substring_index(t, "/", -1))
-    one_slash = F.size(F.split(t, "/", -1)) <= 2
-    v4p = F.when(addr.rlike(_V4_RE), F.split(addr, r"\."))
-    g = _v6_groups(addr)
-    fam = F.when(v4p.isNotNull(), F.lit(4)).when(
-        g.isNotNull() & F.forall(g, lambda x: x.rlike(_HEX_GROUP_RE)), F.lit(6)
-    )
-    w = F.when(fam == 4, F.lit(32)).otherwise(F.lit(128))
-    masklen = F.when(len_txt.isNull(), w).when(len_txt.rlike(_LEN_RE), len_txt.cast("int"))
-    ok = one_slash & fam.isNotNull() & masklen.isNotNull() & (masklen <= w)
-    if not allow_mask:
-        ok = ok & len_txt.isNull()
-    v4 = (
-        shift_left(F.element_at(v4p, 1).cast("bigint"), F.lit(24))
-        + shift_left(F.element_at(v4p, 2).cast("bigint"), F.lit(16))
-        + shift_left(F.element_at(v4p, 3).cast("bigint"), F.lit(8))
-        + F.element_at(v4p, 4).cast("bigint")
-    )
-    padded = F.transform(g, lambda x: F.lpad(x, 4, "0"))
-    v6_hi = F.conv(F.array_join(F.slice(padded, 1, 4), ""), 16, -10).cast("bigint")
-    v6_lo = F.conv(F.array_join(F.slice(padded, 5, 4), ""), 16, -10).cast("bigint")
-    return F.when(
-        ok,
-        F.struct(
-            fam.alias("family"),
-            F.when(fam == 4, _long(0)).otherwise(v6_hi).alias("hi"),
-            F.when(fam == 4, v4).otherwise(v6_lo).alias("lo"),
-            masklen.alias("masklen"),
-        ),
-    ).cast(INET_TYPE)
-
-
 def width(a) -> Column:
     a = _c(a)
     return F.when(a.family == 4, F.lit(32)).otherwise(F.lit(128))
@@ -229,15 +183,6 @@ def broadcast(a) -> Column:
     ).cast(INET_TYPE)
 
 
-def host(a) -> Column:
-    """The address with its host bits, as a full-length host struct."""
-    a = _c(a)
-    return F.when(
-        a.isNotNull(),
-        F.struct(a.family.alias("family"), a.hi.alias("hi"), a.lo.alias("lo"), width(a).alias("masklen")),
-    ).cast(INET_TYPE)
-
-
 def set_masklen(a, masklen) -> Column:
     a = _c(a)
     m = F.lit(masklen) if isinstance(masklen, int) else masklen
@@ -251,12 +196,6 @@ def prefix_size(a) -> Column:
     return F.when(hb <= 62, shift_left(_long(1), hb))
 
 
-def start_key(a) -> Column:
-    """Sortable struct of the address value: (family, hi, lo) in unsigned order."""
-    a = _c(a)
-    return F.struct(a.family.alias("f"), ukey(a.hi).alias("h"), ukey(a.lo).alias("l"))
-
-
 def contains(outer, inner) -> Column:
     """``inner <<= outer``: same family and inner lies within outer."""
     outer, inner = _c(outer), _c(inner)
@@ -269,10 +208,6 @@ def contains(outer, inner) -> Column:
     )
 
 
-def overlaps(a, b) -> Column:
-    return contains(a, b) | contains(b, a)
-
-
 def _v4_text(lo: Column) -> Column:
     return F.concat_ws(
         ".",

@@ -129,11 +129,6 @@ FROM flows GROUP BY ALL
 """
 
 
-def unnest_apps(rolled: DataFrame) -> DataFrame:
-    """Expand ``apps`` back to one row per (site_id, ip, day, app_id)."""
-    return rolled.select("site_id", "ip", "day", F.explode_outer("apps").alias("app_id"))
-
-
 def case_and_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Protocol label and port casts per distinct (l4_proto_id, port)."""
     pairs = scan_table(spark, tables_dir, "flows", ["l4_proto_id", "port"]).distinct()
@@ -315,13 +310,3 @@ def approx_top_talkers(spark: SparkSession, tables_dir: str, share: float = 0.01
 APPROX_TOP_TALKERS_SQL = """
 SELECT ip, count(*) AS flows FROM flows GROUP BY ip HAVING count(*) >= (SELECT count(*) FROM flows) * 0.01
 """
-
-APPROX_TRUTH_SQL = {
-    "approx_distinct_hosts_daily": """
-SELECT site_id, date_trunc('day', time) AS day, count(DISTINCT ip) AS hosts FROM flows GROUP BY ALL
-""",
-    "approx_bytes_quantiles": """
-SELECT app_id, list(bsc + bcs ORDER BY bsc + bcs) AS sorted_bytes FROM flows
-WHERE bsc IS NOT NULL AND bcs IS NOT NULL GROUP BY app_id
-""",
-}

@@ -224,6 +224,40 @@ def incremental_tagged_fanout(spark: SparkSession, tables_dir: str) -> DataFrame
     return incremental.read_destination(spark, dest, rollups.TAGGED_COLUMNS)
 
 
+def late_bucket_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the loaded host and domain buckets that more flows reached after loading."""
+    from netlens.plans import incremental
+    from netlens.session import run_folder
+
+    run = run_folder(spark, "late_buckets")
+    log_path, dest = f"{run}/load_log", f"{run}/ip_domain"
+    incremental.seed_log(spark, scan_table(spark, tables_dir, "loaded_buckets"), log_path)
+    flows = scan_table(spark, tables_dir, "flows")
+    if incremental.repair_late_buckets(spark, flows, log_path, dest, incremental.IP_DOMAIN) == 0:
+        return rollups.rollup_ip_domain(flows.filter(F.lit(False)))
+    return incremental.read_destination(spark, dest, rollups.IP_DOMAIN_COLUMNS)
+
+
+def watchlist_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily traffic of every watched host; a host never seen has one row without a day."""
+    flows = scan_table(spark, tables_dir, "flows", ["time", "ip", "site_id", "bsc", "bcs", "hit"])
+    return rollups.watched_activity(scan_table(spark, tables_dir, "watchlist", ["ip", "service"]), flows)
+
+
+WATCHLIST_ACTIVITY_SQL = """
+WITH w AS (
+  SELECT ip, count(*) AS entries, coalesce(list_sort(list(DISTINCT service) FILTER (service IS NOT NULL)), []) AS services
+  FROM watchlist GROUP BY ip),
+d AS (
+  SELECT ip, date_trunc('day', time) AS day, count(*) AS flows, count(DISTINCT site_id) AS sites,
+         CAST(sum(bsc + bcs) AS BIGINT) AS bytes, CAST(sum(hit) AS BIGINT) AS hit,
+         min(time) AS first_seen, max(time) AS last_seen
+  FROM flows GROUP BY 1, 2)
+SELECT w.ip, d.day, w.entries, w.services, coalesce(d.flows, 0) AS flows, coalesce(d.sites, 0) AS sites,
+       d.bytes, d.hit, d.first_seen, d.last_seen
+FROM w LEFT JOIN d ON w.ip = d.ip
+"""
+
 _PENDING_HOURS = """
 WITH q AS (
   SELECT *, date_trunc('hour', time) AS b FROM flows
@@ -234,9 +268,7 @@ p AS (
 r AS (SELECT q.* FROM q SEMI JOIN p USING ({site} b))
 """
 
-INCREMENTAL_IP_DOMAIN_ROLLUP_SQL = _PENDING_HOURS.format(
-    cond="AND domain_name IS NOT NULL AND domain_name <> ''", site="site_id,", dest="ip_domain"
-) + r"""
+_IP_DOMAIN_SUMS = r"""
 SELECT site_id, ip, b AS time, domain_name,
        CASE WHEN regexp_matches(domain_name, '[A-Za-z0-9\-]+\.[a-z]+$') AND NOT regexp_matches(domain_name, '\n$')
             THEN regexp_extract(domain_name, '[A-Za-z0-9\-]+\.[a-z]+$') END AS secondleveldomain,
@@ -245,6 +277,19 @@ SELECT site_id, ip, b AS time, domain_name,
 FROM r GROUP BY site_id, ip, b, domain_name, l7_proto
 """
 
+INCREMENTAL_IP_DOMAIN_ROLLUP_SQL = (
+    _PENDING_HOURS.format(cond="AND domain_name IS NOT NULL AND domain_name <> ''", site="site_id,", dest="ip_domain")
+    + _IP_DOMAIN_SUMS
+)
+
+LATE_BUCKET_REPAIR_SQL = f"""
+WITH l AS (
+  SELECT site_id, bucket AS b, max(loaded_at) AS loaded_at FROM loaded_buckets WHERE destination = 'ip_domain' GROUP BY ALL),
+q AS (SELECT *, date_trunc('hour', time) AS b FROM flows WHERE domain_name <> ''),
+s AS (SELECT DISTINCT site_id, b FROM q JOIN l USING (site_id, b) WHERE received_at > loaded_at),
+r AS (SELECT q.* FROM q SEMI JOIN s USING (site_id, b))
+{_IP_DOMAIN_SUMS}"""
+
 INCREMENTAL_IP_APP_DOMAIN_ROLLUP_SQL = _PENDING_HOURS.format(cond="", site="", dest="ip_app_domain") + """
 SELECT action_id, ip, b AS time, domain_name, l7_proto, CAST(sum(bsc) AS BIGINT) AS bsc, CAST(sum(bcs) AS BIGINT) AS bcs,
        CAST(sum(pcs) AS BIGINT) AS pcs, CAST(sum(psc) AS BIGINT) AS psc, CAST(sum(hit) AS BIGINT) AS hit, app_id, l4_proto_id

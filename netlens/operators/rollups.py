@@ -149,7 +149,24 @@ def closed_buckets(df: DataFrame, resolution: str, now, time_col: str = "time")
     return df.select(b.alias("bucket")).filter(F.col("bucket") < bucket_start(ts_lit(now), resolution)).distinct()
 
 
-def union_all_regroup(a: DataFrame, b: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Stack two aggregates, padding missing measures with 0, then sum by key."""
-    pad = lambda d: d.select(*keys, *[(F.col(m) if m in d.columns else F.lit(0).cast("bigint")).alias(m) for m in measures])
-    return pad(a).unionByName(pad(b)).groupBy(*keys).agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in measures])
+def watched_activity(watchlist: DataFrame, flows: DataFrame) -> DataFrame:
+    """Per watched host and day: its entries and services beside its traffic.
+
+    Flows are summed per host and day before the join, so several entries of
+    one host never multiply its traffic and a hot host is one row a day.
+    """
+    watched = watchlist.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("entries"), F.sort_array(F.collect_set("service")).alias("services")
+    )
+    daily = flows.groupBy("ip", bucket_start("time", "day").alias("day")).agg(
+        F.count(F.lit(1)).alias("flows"),
+        F.count_distinct("site_id").alias("sites"),
+        F.sum(both_bytes()).cast("bigint").alias("bytes"),
+        F.sum("hit").cast("bigint").alias("hit"),
+        F.min("time").alias("first_seen"),
+        F.max("time").alias("last_seen"),
+    )
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return watched.join(daily, "ip", "left").select(
+        "ip", "day", "entries", "services", zero("flows"), zero("sites"), "bytes", "hit", "first_seen", "last_seen"
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from netlens.operators import relational
 from netlens.plans import sync as P
+from netlens.session import run_folder
 from netlens.sources.tables import scan_table
 
 
@@ -27,9 +28,10 @@ def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the synced watchlist version (and quarantine) and read it back."""
-    result = P.sync_table(spark, _table(spark, tables_dir), _feed(spark, tables_dir))
-    return spark.read.parquet(result.table_path)
+    """Write and publish the synced watchlist version, then read the published one."""
+    root = run_folder(spark, "snapshot_sync")
+    P.sync_table(spark, _table(spark, tables_dir), _feed(spark, tables_dir), root)
+    return spark.read.parquet(P.current_version(spark, root).table_path)
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

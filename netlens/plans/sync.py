@@ -13,6 +13,7 @@ is reduced map-side by the partial aggregate before it moves.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -153,23 +154,37 @@ class SyncResult:
     counts: dict[str, int]
 
 
-def sync_table(spark: SparkSession, table: DataFrame, feed: DataFrame, out_root: str | None = None) -> SyncResult:
-    """Validate ``feed``, write the new version of ``table`` and the quarantine.
+def sync_table(spark: SparkSession, table: DataFrame, feed: DataFrame, root: str | None = None) -> SyncResult:
+    """Validate ``feed``, write the new version of ``table`` and publish it.
 
-    The new version goes to a fresh folder (never over the version being
-    read); the caller publishes its path only when this returns.  The
-    classified keys are written once and both the new version and the counts
-    are read from that write, so the join runs once.
+    Every run writes to a folder of its own under ``root``, never over the
+    version being read.  The classified keys are written once and both the new
+    version and the counts are read from that write, so the join runs once.
+    The record that makes the version current is written last: a run that
+    fails before it leaves the earlier version current.
     """
-    root = out_root or run_folder(spark, "snapshot_sync")
+    root = root or run_folder(spark, "snapshot_sync")
+    version = f"{root}/versions/{uuid.uuid4().hex}"
     parsed = parse_lines(feed)
-    rejected(parsed).write.mode("errorifexists").parquet(f"{root}/quarantine")
-    classified_path = f"{root}/classified"
-    classify(table, valid_snapshot(parsed)).write.mode("errorifexists").parquet(classified_path)
-    classified = spark.read.parquet(classified_path)
-    new_version(classified).write.mode("errorifexists").parquet(f"{root}/table")
+    rejected(parsed).write.mode("errorifexists").parquet(f"{version}/quarantine")
+    classify(table, valid_snapshot(parsed)).write.mode("errorifexists").parquet(f"{version}/classified")
+    classified = spark.read.parquet(f"{version}/classified")
+    new_version(classified).write.mode("errorifexists").parquet(f"{version}/table")
     tally = {r["action"]: int(r["rows"]) for r in counts(classified).collect()}
-    return SyncResult(f"{root}/table", f"{root}/quarantine", tally)
+    publish(spark, root, version, tally)
+    return SyncResult(f"{version}/table", f"{version}/quarantine", tally)
+
+
+def publish(spark: SparkSession, root: str, version: str, tally: dict[str, int]) -> None:
+    """Make a fully written version the current one, with its row counts."""
+    record = spark.createDataFrame([(version, tally)], "version string, counts map<string,bigint>")
+    record.withColumn("published_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{root}/published")
+
+
+def current_version(spark: SparkSession, root: str) -> SyncResult:
+    """The version published last under ``root``."""
+    last = spark.read.parquet(f"{root}/published").orderBy(F.col("published_at").desc(), "version").first()
+    return SyncResult(f"{last['version']}/table", f"{last['version']}/quarantine", last["counts"])
 
 
 def key_text(col: Column) -> Column:

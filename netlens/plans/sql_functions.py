@@ -7,7 +7,7 @@ merge and exclusion work on an array argument and are Arrow-batched pandas
 UDFs around Python's ``ipaddress`` (a per-row helper; the caller bounds the
 array, e.g. by grouping per /16).  The set-returning ``subnet`` is a SQL
 table function usable with ``LATERAL``; the whole-table jobs (supernetting,
-distance bands, clustering) are offered as temporary views.
+distance bands, profile groups) are offered as temporary views.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 from netlens.functions.inet import _V4_RE
+from netlens.operators.reconcile import RELATION_WEIGHTS
 
 _V4_PREFIX_RE = _V4_RE[:-1] + r"(/([0-9]|[12][0-9]|3[0-2]))?$"
 
@@ -58,6 +59,40 @@ RETURN sqrt(aggregate(map_values(map_zip_with(
   0D, (acc, t) -> acc + t))""",
 ]
 
+def _by_owner(text: str, schema: str, value: str) -> str:
+    """SQL for a map of owner to ``value`` over a JSON list; an owner's last entry counts."""
+    entries = f"filter(from_json({text}, 'array<struct<asn:string,{schema}>>'), e -> e.asn IS NOT NULL)"
+    return f"""transform(array(array_sort(transform({entries}, (e, i) -> struct(e.asn AS asn, i AS i, {value} AS v)))),
+  s -> map_from_entries(transform(
+    filter(s, (e, i) -> i = size(s) - 1 OR get(s, i + 1).asn <> e.asn), e -> struct(e.asn, e.v))))[0]"""
+
+
+_LABEL_WEIGHTS = " ".join(
+    f"WHEN '{agrees}_{relation}' THEN {sign * weight}"
+    for relation, weight in RELATION_WEIGHTS.items()
+    for agrees, sign in (("true", 1), ("false", -1))
+)
+
+# The owner vote over JSON ballots [{"asn": a, "votes": {label: n}}] and source
+# counts [{"asn": a, "count_dbname": n}].  An unknown label makes its owner's sum NULL.
+VOTE_SQL = [
+    f"""CREATE OR REPLACE TEMPORARY FUNCTION owner_vote_sums(ballots STRING) RETURNS MAP<STRING, BIGINT>
+RETURN {_by_owner("ballots", "votes:map<string,bigint>", f"""aggregate(
+    map_entries(e.votes), 0L, (a, x) -> a + (CASE x.key {_LABEL_WEIGHTS} END) * x.value)""")}""",
+    f"""CREATE OR REPLACE TEMPORARY FUNCTION owner_source_counts(counts STRING) RETURNS MAP<STRING, BIGINT>
+RETURN {_by_owner("counts", "count_dbname:bigint", "e.count_dbname")}""",
+    """CREATE OR REPLACE TEMPORARY FUNCTION best_owner(sums MAP<STRING, BIGINT>, sources MAP<STRING, BIGINT>) RETURNS STRING
+RETURN CASE WHEN NOT exists(map_values(sums), v -> v IS NULL) THEN
+  transform(
+    array(transform(filter(map_entries(sums), e -> map_contains_key(sources, e.key)),
+                    e -> struct(-(sources[e.key] + abs(e.value)) AS score, e.key AS asn))),
+    c -> CASE WHEN array_min(c).asn = '-' AND size(sources) > 1 THEN array_min(filter(c, x -> x.asn <> '-')).asn
+              ELSE array_min(c).asn END)[0] END""",
+    """CREATE OR REPLACE TEMPORARY FUNCTION elect_owner(ballots STRING, counts STRING) RETURNS STRING
+RETURN CASE WHEN try_parse_json(ballots) IS NOT NULL AND try_parse_json(counts) IS NOT NULL
+            THEN best_owner(owner_vote_sums(ballots), owner_source_counts(counts)) END""",
+]
+
 TABLE_SQL = [
     """CREATE OR REPLACE TEMPORARY FUNCTION subnet(cidr STRING, target INT) RETURNS TABLE (child STRING)
 RETURN SELECT CASE WHEN v4_masklen(cidr) >= target THEN trim(cidr)
@@ -125,7 +160,7 @@ def inet_exclude(universe: pd.Series, cidrs: pd.Series) -> pd.Series:
 
 def register_scalar_functions(spark: SparkSession) -> None:
     """Make the value-returning functions callable from ``spark.sql``."""
-    for stmt in SCALAR_SQL:
+    for stmt in [*SCALAR_SQL, *VOTE_SQL]:
         spark.sql(stmt)
     spark.udf.register("inet_merge", inet_merge)
     spark.udf.register("inet_exclude", inet_exclude)
@@ -139,9 +174,9 @@ def register_table_functions(spark: SparkSession) -> None:
 
 
 def register_table_views(spark: SparkSession, tables_dir: str) -> None:
-    """Offer the whole-table jobs as views: supernetting, distance_band, ip_clusters."""
+    """Offer the whole-table jobs as views: supernetting, distance_band, profile_groups."""
     from netlens.jobs import prefixes, profiles
 
     prefixes.supernet_by_owner(spark, tables_dir).createOrReplaceTempView("supernetting")
     profiles.distance_bands(spark, tables_dir).createOrReplaceTempView("distance_band")
-    profiles.ip_cluster(spark, tables_dir).createOrReplaceTempView("ip_clusters")
+    profiles.port_profile_groups(spark, tables_dir).createOrReplaceTempView("profile_groups")

@@ -64,3 +64,27 @@ def test_scalar_sql_functions(spark):
     assert abs(row.d - 3.0) < 1e-12
     assert list(row.mg) == ["10.0.0.0/24", "10.0.2.0/24"]
     assert list(row.ex) == ["10.0.0.128/25"]
+
+
+def test_owner_vote_over_json(spark):
+    sql_functions.register_scalar_functions(spark)
+    # Made-up ballots and source counts, with the owner that the rules elect.
+    cases = [
+        ('[{"asn":"A","votes":{"true_equals":1}},{"asn":"B","votes":{"false_contains":2}}]',
+         '[{"asn":"A","count_dbname":1},{"asn":"B","count_dbname":1}]', "B"),
+        ('[{"asn":"B","votes":{"true_equals":1}},{"asn":"A","votes":{"false_equals":1}}]',
+         '[{"asn":"A","count_dbname":1},{"asn":"B","count_dbname":1}]', "A"),
+        ('[{"asn":"-","votes":{"true_equals":5}},{"asn":"C","votes":{"true_contains":1}}]',
+         '[{"asn":"-","count_dbname":3},{"asn":"C","count_dbname":1}]', "C"),
+        ('[{"asn":"-","votes":{"true_equals":1}}]', '[{"asn":"-","count_dbname":1}]', "-"),
+        ('[{"asn":"-","votes":{"true_equals":1}}]', '[{"asn":"-","count_dbname":1},{"asn":"D","count_dbname":1}]', None),
+        ('[{"asn":"A","votes":{"true_equals":9}},{"asn":"A","votes":{"true_equals":1}},{"asn":"B","votes":{"true_equals":2}}]',
+         '[{"asn":"A","count_dbname":1},{"asn":"B","count_dbname":1}]', "B"),
+        ('[{"asn":"A","votes":{"true_near":1}}]', '[{"asn":"A","count_dbname":1}]', None),
+        ("[]", '[{"asn":"A","count_dbname":1}]', None),
+        ('[{"asn":"A","votes":', '[{"asn":"A","count_dbname":1}]', None),
+        (None, '[{"asn":"A","count_dbname":1}]', None),
+    ]
+    rows = spark.createDataFrame([(i, *c[:2]) for i, c in enumerate(cases)], "i int, ballots string, counts string")
+    got = {r.i: r.owner for r in rows.selectExpr("i", "elect_owner(ballots, counts) AS owner").collect()}
+    assert got == {i: c[2] for i, c in enumerate(cases)}

@@ -100,13 +100,19 @@ def _top_windows(gain: np.ndarray, texts: Sequence[str]) -> list[np.ndarray]:
 
 
 def train_subwords(
-    texts: Sequence[str], toxic: Sequence[int], size: int = 8, epochs: int = 8, rate: float = 0.05, seed: int = 7
+    texts: Sequence[str],
+    toxic: Sequence[int],
+    size: int = 8,
+    epochs: int = 8,
+    rate: float = 0.05,
+    batch_texts: int = 128,
+    seed: int = 7,
 ) -> SubwordModel:
     """Train n-gram vectors and softmax weights together, by Adam on each text's most toxic window.
 
     Each epoch picks the windows anew with the vectors trained so far.  Every
     text weighs the same: more weight on the rare toxic ones makes a small
-    sample flag many clean texts.
+    sample flag many clean texts.  Small batches give a small sample enough steps.
     """
     label = np.asarray(toxic, float)
     if len(label) == 0 or label.min() == label.max():
@@ -117,7 +123,7 @@ def train_subwords(
     step = 0
     for _ in range(epochs):
         tops = _top_windows(vectors @ weights, texts)
-        for batch in np.array_split(rng.permutation(len(texts)), -(-len(texts) // 512)):
+        for batch in np.array_split(rng.permutation(len(texts)), -(-len(texts) // batch_texts)):
             step += 1
             length = np.array([len(tops[i]) for i in batch])
             own, row = np.concatenate([tops[i] for i in batch]), np.repeat(np.arange(len(batch)), length)

@@ -78,13 +78,14 @@ def _v6_groups(addr: Column) -> Column:
     return F.when(shape_ok & (F.size(full) == 8), full)
 
 
-def _without_dotted_tail(addr: Column) -> Column:
-    """IPv6 text that ends in a dotted IPv4 address, with that tail as two hex groups; other text unchanged."""
-    tail = F.substring_index(addr, ":", -1)
-    octets = F.split(tail, r"\.")
-    pair = [F.lower(F.hex(F.get(octets, i).cast("bigint") * 256 + F.get(octets, i + 1).cast("bigint"))) for i in (0, 2)]
-    head = F.left(addr, F.length(addr) - F.length(tail))
-    return F.when(addr.contains(":") & tail.rlike(_V4_RE), F.concat(head, pair[0], F.lit(":"), pair[1])).otherwise(addr)
+def _v4_value(octets: Column) -> Column:
+    """The 32-bit number of four octet texts."""
+    return (
+        shift_left(F.element_at(octets, 1).cast("bigint"), F.lit(24))
+        + shift_left(F.element_at(octets, 2).cast("bigint"), F.lit(16))
+        + shift_left(F.element_at(octets, 3).cast("bigint"), F.lit(8))
+        + F.element_at(octets, 4).cast("bigint")
+    )
 
 
 def with_inet(df: DataFrame, text_col: str, out: str, allow_mask: bool = True) -> DataFrame:
@@ -102,7 +103,9 @@ def with_inet(df: DataFrame, text_col: str, out: str, allow_mask: bool = True) -
         F.when(t.contains("/"), F.when(F.size(F.split(t, "/", -1)) == 2, F.substring_index(t, "/", -1)).otherwise(F.lit("x"))),
     )
     a, m = F.col(f"{tmp}_a"), F.col(f"{tmp}_m")
-    df = df.withColumn(f"{tmp}_a", _without_dotted_tail(a))
+    # A dotted IPv4 tail of IPv6 text is parsed as two zero groups and added to the low word at the end.
+    df = df.withColumn(f"{tmp}_d", F.regexp_extract(a, f":({_V4_RE[1:-1]})$", 1))
+    df = df.withColumn(f"{tmp}_a", F.regexp_replace(a, f":{_V4_RE[1:]}", ":0:0"))
     df = df.withColumn(f"{tmp}_v4", F.when(a.rlike(_V4_RE), F.split(a, r"\.")))
     df = df.withColumn(f"{tmp}_g", F.when(F.col(f"{tmp}_v4").isNull(), _v6_groups(a)))
     v4p, g = F.col(f"{tmp}_v4"), F.col(f"{tmp}_g")
@@ -117,12 +120,8 @@ def with_inet(df: DataFrame, text_col: str, out: str, allow_mask: bool = True) -
     if not allow_mask:
         df = df.withColumn(f"{tmp}_len", F.when(m.isNull(), F.col(f"{tmp}_len")))
     ln = F.col(f"{tmp}_len")
-    v4 = (
-        shift_left(F.element_at(v4p, 1).cast("bigint"), F.lit(24))
-        + shift_left(F.element_at(v4p, 2).cast("bigint"), F.lit(16))
-        + shift_left(F.element_at(v4p, 3).cast("bigint"), F.lit(8))
-        + F.element_at(v4p, 4).cast("bigint")
-    )
+    v4 = _v4_value(v4p)
+    tail = F.col(f"{tmp}_d")
     padded = F.transform(g, lambda x: F.lpad(x, 4, "0"))
     v6_hi = F.conv(F.array_join(F.slice(padded, 1, 4), ""), 16, -10).cast("bigint")
     v6_lo = F.conv(F.array_join(F.slice(padded, 5, 4), ""), 16, -10).cast("bigint")
@@ -131,12 +130,12 @@ def with_inet(df: DataFrame, text_col: str, out: str, allow_mask: bool = True) -
         F.struct(
             fam.alias("family"),
             F.when(fam == 4, _long(0)).otherwise(v6_hi).alias("hi"),
-            F.when(fam == 4, v4).otherwise(v6_lo).alias("lo"),
+            F.when(fam == 4, v4).when(tail == "", v6_lo).otherwise(v6_lo + _v4_value(F.split(tail, r"\."))).alias("lo"),
             ln.alias("masklen"),
         ),
     ).cast(INET_TYPE)
     df = df.withColumn(out, value)
-    return df.drop(*[f"{tmp}_{k}" for k in ("t", "a", "m", "v4", "g", "f", "len")])
+    return df.drop(*[f"{tmp}_{k}" for k in ("t", "a", "m", "d", "v4", "g", "f", "len")])
 
 
 def width(a) -> Column:

@@ -75,10 +75,27 @@ def agreement_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.agreement_histogram(R.block_agreement(ipv4_status(spark, tables_dir)))
 
 
+def _voting_listings(spark: SparkSession, status: DataFrame) -> DataFrame:
+    """The columns a vote reads, kept once: ballots and source counts both read them."""
+    columns = ["db_name", "asn", "block_number", "cidr_status", "asn_status", "anchor_prefix"]
+    return _write_table(spark, status.select(*columns), "voting_listings")
+
+
 def asn_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One elected owner ASN per anchor block."""
-    ballots, counts = R.vote_inputs(ipv4_status(spark, tables_dir))
-    return R.asn_vote(ballots, counts)
+    return R.asn_vote(*R.vote_inputs(_voting_listings(spark, ipv4_status(spark, tables_dir))))
+
+
+def consensus_owner_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One owner table from all sources: each block's elected owner, its blocks merged into the fewest prefixes.
+
+    Covers IPv4 and IPv6.  Blocks where only the placeholder '-' stands are left out.
+    """
+    listings = _voting_listings(spark, _status(spark, tables_dir))
+    winners = R.asn_vote(*R.vote_inputs(listings), keep_lone_placeholder=False).filter(F.col("asn").isNotNull())
+    blocks = listings.groupBy("block_number").agg(F.any_value("anchor_prefix").alias("p"))
+    merged = P.merge_prefixes(winners.join(blocks, "block_number"), ["asn"], "p")
+    return _write_table(spark, merged.select("asn", I.prefix_text(F.col("prefix")).alias("network")), "consensus_owners")
 
 
 # ------------------------------------------------------------ enrichment

@@ -352,33 +352,22 @@ def universe_coverage(slices: DataFrame, universe_len: int, keys: Sequence[str]
         F.lit(MIN_LONG).alias("e_h"),
         I.ukey(F.col("e")).alias("e_l"),
     )
-    islands = _merge_level(iv, [*keys, "u", "fam"]).select(
-        *keys, "u", I.ukey(F.col("s_l")).alias("s"), I.ukey(F.col("e_l")).alias("e")
+    islands = merge_intervals(iv, [*keys, "u"]).select(
+        *keys, "u", F.struct(I.ukey(F.col("s_l")).alias("s"), I.ukey(F.col("e_l")).alias("e")).alias("__i")
     )
-    w = Window.partitionBy(*keys, "u").orderBy("s")
-    with_prev = islands.withColumn("__prev_e", F.lag("e").over(w))
-    gap_rows = with_prev.select(
-        *keys, "u",
-        F.coalesce(F.col("__prev_e") + 1, F.col("u")).alias("s"),
-        (F.col("s") - 1).alias("e"),
-    ).filter(F.col("s") <= F.col("e"))
-    tails = islands.groupBy(*keys, "u").agg(F.max("e").alias("__last"), F.sum(F.col("e") - F.col("s") + 1).alias("__cov"))
-    tail_gaps = tails.select(*keys, "u", (F.col("__last") + 1).alias("s"), (F.col("u") + size - 1).alias("e")).filter(
-        F.col("s") <= F.col("e")
+    merged = islands.groupBy(*keys, "u").agg(
+        F.array_sort(F.collect_list("__i")).alias("merged"), F.sum(F.col("__i.e") - F.col("__i.s") + 1).alias("__cov")
     )
-    gaps = gap_rows.unionByName(tail_gaps)
-    gap_lists = gaps.groupBy(*keys, "u").agg(F.array_sort(F.collect_list(F.struct("s", "e"))).alias("gaps"))
-    merged = islands.groupBy(*keys, "u").agg(F.array_sort(F.collect_list(F.struct("s", "e"))).alias("merged"))
-    return (
-        merged.join(gap_lists, [*keys, "u"], "left")
-        .join(tails.select(*keys, "u", "__cov"), [*keys, "u"], "left")
-        .select(
-            *keys,
-            "u",
-            "merged",
-            F.coalesce(F.col("gaps"), F.array().cast("array<struct<s:bigint,e:bigint>>")).alias("gaps"),
-            (F.lit(size) - F.col("__cov")).cast("bigint").alias("uncovered"),
-        )
+    # A gap opens at the universe's start or after an island, and closes before the next island or at the end.
+    opens = F.concat(F.array("u"), F.transform("merged", lambda i: i["e"] + 1))
+    closes = F.concat(F.transform("merged", lambda i: i["s"] - 1), F.array(F.col("u") + size - 1))
+    between = F.zip_with(opens, closes, lambda s, e: F.struct(s.alias("s"), e.alias("e")))
+    return merged.select(
+        *keys,
+        "u",
+        "merged",
+        F.filter(between, lambda g: g["s"] <= g["e"]).alias("gaps"),
+        (F.lit(size) - F.col("__cov")).cast("bigint").alias("uncovered"),
     )
 
 

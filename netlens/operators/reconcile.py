@@ -96,6 +96,7 @@ def reconcile_sources(geo: DataFrame, anchor: str = ANCHOR_SOURCE, exclude: str
         asn_ok.alias("asn_status"),
         reserved_flag(F.col("p")).alias("ip_status"),
         F.col("p.family").alias("family"),
+        F.col("anchor.p").alias("anchor_prefix"),
     )
 
 
@@ -174,7 +175,7 @@ def _label_weight(label):
     return w
 
 
-def asn_vote(ballots: DataFrame, counts: DataFrame) -> DataFrame:
+def asn_vote(ballots: DataFrame, counts: DataFrame, keep_lone_placeholder: bool = True) -> DataFrame:
     """Elect one owner per block from ballots and per-owner source counts.
 
     ``ballots``: (block_number, asn, label, n); ``counts``: (block_number, asn,
@@ -182,34 +183,29 @@ def asn_vote(ballots: DataFrame, counts: DataFrame) -> DataFrame:
     both.  The top score wins, ties to the smallest owner text; the
     placeholder '-' yields to the best other candidate when the block has more
     than one owner.  An unknown label, no candidate, or '-' with no other
-    candidate gives NULL.
+    candidate gives NULL.  The only owner of a block wins even if it is '-',
+    unless ``keep_lone_placeholder`` is off.
     """
     weighted = ballots.withColumn("__w", _label_weight(F.col("label")))
     sums = weighted.groupBy("block_number", "asn").agg(
         F.sum(F.col("__w") * F.col("n")).alias("__sum"),
-        F.max(F.when(F.col("__w").isNull(), 1).otherwise(0)).alias("__bad"),
+        F.max(F.col("__w").isNull()).alias("__bad"),
     )
-    cand = sums.join(counts, ["block_number", "asn"], "inner").withColumn(
-        "score", (F.col("count_dbname") + F.abs(F.col("__sum"))).cast("bigint")
+    score = (F.col("count_dbname") + F.abs(F.col("__sum"))).cast("bigint")
+    order = F.when(score.isNotNull(), F.struct((-score).alias("s"), F.col("asn").alias("a")))
+    owner = F.struct("asn", score.alias("score"))
+    per_block = counts.join(sums, ["block_number", "asn"], "full").groupBy("block_number").agg(
+        F.min_by(owner, order).alias("__best"),
+        F.min_by(owner, F.when(F.col("asn") != "-", order)).alias("__other"),
+        F.count("count_dbname").alias("__owners"),
+        F.coalesce(F.max("__bad"), F.lit(False)).alias("__bad"),
     )
-    order = F.struct((-F.col("score")).alias("s"), F.col("asn").alias("a"))
-    per_block = cand.groupBy("block_number").agg(
-        F.min_by(F.struct("asn", "score"), order).alias("__best"),
-        F.min_by(F.struct("asn", "score"), F.when(F.col("asn") != "-", order)).alias("__other"),
-        F.max("__bad").alias("__bad"),
-    )
-    owners = counts.groupBy("block_number").agg(F.count(F.lit(1)).alias("__owners"), F.max(F.lit(0)).alias("__z"))
-    bad = ballots.withColumn("__w", _label_weight(F.col("label"))).groupBy("block_number").agg(
-        F.max(F.when(F.col("__w").isNull(), 1).otherwise(0)).alias("__anybad")
-    )
-    joined = owners.join(per_block, "block_number", "left").join(bad, "block_number", "left")
-    winner = (
-        F.when(F.coalesce(F.col("__anybad"), F.lit(0)) == 1, F.lit(None))
-        .when((F.col("__best.asn") == "-") & (F.col("__owners") > 1), F.col("__other"))
-        .otherwise(F.col("__best"))
-    )
-    return joined.select("block_number", winner.alias("__win")).select(
-        "block_number", F.col("__win.asn").alias("asn"), F.col("__win.score").alias("score")
+    yields = (F.col("__best.asn") == "-") & ((F.col("__owners") > 1) | F.lit(not keep_lone_placeholder))
+    winner = F.when(~F.col("__bad"), F.when(yields, F.col("__other")).otherwise(F.col("__best")))
+    return (
+        per_block.filter(F.col("__owners") > 0)
+        .select("block_number", winner.alias("__win"))
+        .select("block_number", F.col("__win.asn").alias("asn"), F.col("__win.score").alias("score"))
     )
 
 

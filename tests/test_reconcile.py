@@ -1,6 +1,7 @@
 """Source reconciliation against a plain-Python walk in address order."""
 
 import bisect
+import ipaddress
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -141,6 +142,34 @@ def test_asn_vote(spark, request, folder):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_consensus_owner_table(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    per, anchors = defaultdict(lambda: defaultdict(lambda: [set(), 0, False])), {}
+    for r in _rows(tables):
+        if r["block_number"] < 1 or r["asn"] is None:
+            continue
+        a = r["the_anchor"]
+        anchors[r["block_number"]] = a["p"]
+        e = per[r["block_number"]][r["asn"]]
+        e[0].add(r["db_name"])
+        rel = _relation(r["p"], a["p"])
+        if rel is not None:
+            e[1] += WEIGHTS[rel] if r["asn"] == a["asn"] else -WEIGHTS[rel]
+            e[2] = True
+    owned = defaultdict(list)
+    for block, owners in per.items():
+        ranked = sorted((-(len(dbs) + abs(total)), asn) for asn, (dbs, total, cast) in owners.items() if cast and asn != "-")
+        if ranked:
+            p = anchors[block]
+            owned[ranked[0][1]].append(type(ipaddress.ip_network(p[0]))((network_int(p), p[1])))
+    want = sorted(
+        (asn, str(n)) for asn, nets in owned.items() for v in (4, 6)
+        for n in ipaddress.collapse_addresses([n for n in nets if n.version == v])
+    )
+    assert want and sorted(map(tuple, prefixes.consensus_owner_table(spark, tables).collect())) == want
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_agreement_histogram(spark, request, folder):
     import hashlib

@@ -2,8 +2,8 @@
 
 For every host the distinct documents of each short line are counted by the
 line's hash.  Lines found in too many of them are page furniture and are taken
-out, and a document of which little else is left is rejected.  Everything is
-built from DataFrame functions.
+out of all but the first, and a document of which little else is left is
+rejected.  Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netlens.llm.lines import WHITE_SPACE, line_key, lines_with_words, next_of, without_lines
+from netlens.llm.lines import WHITE_SPACE, line_key, lines_with_words, next_of, stored, without_lines
 
 SYMBOL = "[#*$%&|<>]"
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -66,45 +67,62 @@ def apply_line_rules(
     max_documents: int = 20,
     max_line_chars: int = 200,
     min_left_percent: int = 20,
+    id_col: str = "doc_id",
 ) -> DataFrame:
     """Judge every document; add the text counts, ``base_failed``, ``kept`` and ``kept_text``.
 
     A line of up to ``max_line_chars`` characters that more than
     ``max_documents`` different texts of a host contain is taken out of
-    ``kept_text``.  Longer lines are content, however often they recur: copies
-    are not this rule's matter, and exact copies count as one document.  A
-    document is kept if it passes the rules on its own text and at least
-    ``min_left_percent`` of its characters are left.
+    ``kept_text``, except in the text with the lowest id among those that pass
+    the rules on their own text: so one of many near copies stays whole.
+    Longer lines are content, however often they recur.  Exact copies count as
+    one text.  A document is kept if it passes the rules on its own text and at
+    least ``min_left_percent`` of its characters are left.
 
     A null text counts as empty and fails; rows with a null host form a host of
-    their own; repeated rows get the same verdict each; other columns pass
-    through.  The input must not already have the columns that are added.
+    their own; repeated rows get the same verdict each; a null id sorts first;
+    other columns pass through.  The input must not already have the columns
+    that are added.
     """
     text, host = F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col(host_col).cast("string"), F.lit(""))
+    keyed = docs.withColumns({"_host": host, "_text": F.xxhash64(text)})
+    counted = with_text_counts(keyed.select("_host", "_text", F.col(id_col).alias("_id"), text.alias("text")))
+    texts = counted.groupBy("_host", "_text").agg(
+        F.min("_id").alias("_id"),
+        F.count("*").alias("_copies"),
+        F.max(F.length("text")).alias("_all"),
+        *[F.max(c).alias(c) for c in COUNTS],
+    )
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    texts = stored(texts.withColumn("base_failed", failed), "text-counts")
+
     short = F.filter(lines_with_words(text), lambda line: F.length(line) <= max_line_chars)
-    lines = docs.select(host.alias("_host"), F.xxhash64(text).alias("_text"), F.explode(short).alias("_line"))
+    lines = keyed.select("_host", "_text", F.explode(short).alias("_line"))
     lines = (
         lines.select("_host", "_text", line_key(F.col("_line")).alias("_key"), F.length("_line").alias("_size"))
         .groupBy("_host", "_key", "_text")
         .agg(F.sum("_size").alias("_size"))
     )
     common = lines.groupBy("_host", "_key").count().where(F.col("count") > max_documents).select("_host", "_key")
+    found = stored(lines.join(common, ["_host", "_key"]), "common-lines")
+    first = (
+        found.join(texts.select("_host", "_text", "base_failed", "_id"), ["_host", "_text"])
+        .groupBy("_host", "_key")
+        .agg(F.min(F.struct("base_failed", "_id", "_text")).alias("_first"))
+        .select("_host", "_key", F.col("_first._text").alias("_first"))
+    )
     taken = (
-        lines.join(common, ["_host", "_key"])
+        found.join(stored(first, "first-holders"), ["_host", "_key"])
+        .where(F.col("_text") != F.col("_first"))
         .groupBy("_host", "_text")
         .agg(F.sum("_size").alias("_taken"), F.collect_set("_key").alias("_keys"))
     )
-    counted = with_text_counts(docs, text_col)
-    judged = counted.withColumns({"_host": host, "_text": F.xxhash64(text), "_all": F.length(text)}).join(
-        taken, ["_host", "_text"], "left"
+    # The lines of exact copies were added up, so the characters are compared over all copies.
+    whole = F.col("_all") * F.col("_copies")
+    enough = 100 * (whole - F.coalesce("_taken", F.lit(0))) >= min_left_percent * whole
+    judged = texts.join(taken, ["_host", "_text"], "left").select(
+        "_host", "_text", *COUNTS, "base_failed", (~F.col("base_failed") & enough).alias("kept"), "_keys"
     )
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    # One comparison over both sides of the join: a filter on it stays above the join, where the counts are
-    # ready, instead of being split up and computing the text counts anew for every part.
-    left = F.when(failed, F.lit(-1)).otherwise(100 * (F.col("_all") - F.coalesce("_taken", F.lit(0))))
-    return judged.select(
-        *counted.columns,
-        failed.alias("base_failed"),
-        (left >= min_left_percent * F.col("_all")).alias("kept"),
-        without_lines(F.col(text_col), F.col("_keys")).alias("kept_text"),
+    return keyed.join(judged, ["_host", "_text"]).select(
+        *docs.columns, *COUNTS, "base_failed", "kept", without_lines(F.col(text_col), F.col("_keys")).alias("kept_text")
     )

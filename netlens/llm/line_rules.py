@@ -1,7 +1,7 @@
 """Quality rules on single texts and on lines that many documents of a host share.
 
-For every host the distinct documents of each short line are counted by the
-line's hash.  Lines found in too many of them are page furniture and are taken
+For every host the distinct documents of each line are counted by the line's
+hash.  Lines found in too many of them are page furniture and are taken
 out of all but the first, and a document of which little else is left is
 rejected.  Everything is built from DataFrame functions.
 """
@@ -65,18 +65,15 @@ def apply_line_rules(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     max_documents: int = 20,
-    max_line_chars: int = 200,
     min_left_percent: int = 20,
     id_col: str = "doc_id",
 ) -> DataFrame:
     """Judge every document; add the text counts, ``base_failed``, ``kept`` and ``kept_text``.
 
-    A line of up to ``max_line_chars`` characters that more than
-    ``max_documents`` different texts of a host contain is taken out of
-    ``kept_text``, except in the text with the lowest id among those that pass
-    the rules on their own text: so one of many near copies stays whole.
-    Longer lines are content, however often they recur.  Exact copies count as
-    one text.  A document is kept if it passes the rules on its own text and at
+    A line that more than ``max_documents`` different texts of a host contain
+    is taken out of ``kept_text``, except in the text with the lowest id among
+    those that pass the rules on their own text: so one of many near copies
+    stays whole.  Exact copies count as one text.  A document is kept if it passes the rules on its own text and at
     least ``min_left_percent`` of its characters are left.
 
     A null text counts as empty and fails; rows with a null host form a host of
@@ -96,8 +93,7 @@ def apply_line_rules(
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     texts = stored(texts.withColumn("base_failed", failed), "text-counts")
 
-    short = F.filter(lines_with_words(text), lambda line: F.length(line) <= max_line_chars)
-    lines = keyed.select("_host", "_text", F.explode(short).alias("_line"))
+    lines = keyed.select("_host", "_text", F.explode(lines_with_words(text)).alias("_line"))
     lines = (
         lines.select("_host", "_text", line_key(F.col("_line")).alias("_key"), F.length("_line").alias("_size"))
         .groupBy("_host", "_key", "_text")

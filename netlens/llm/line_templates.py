@@ -2,10 +2,11 @@
 
 Lines fall through a tree of fixed depth: first by their number of tokens, then
 by their leading tokens, with tokens that hold a digit taken as variable.  In a
-leaf that many documents reach, a token that is common at its position belongs
-to the template and any other is a variable field.  Lines whose template recurs
-in many documents are dropped from all of them but the first.  Everything is
-built from DataFrame functions.
+leaf that many documents reach, a further token that a good share of them has at
+its position belongs to the template and any other is a variable field.  A line
+with too many fields has no template but its own words.  Lines whose template
+recurs in many documents are dropped from all of them but the first.  Everything
+is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from netlens.llm.lines import BLANKS, WHITE_SPACE, line_key, lines_with_words, stored, without_lines
 
 DEPTH = 3
+DIGIT = "[0-9]"
 
 
 def _tokens(line: Column) -> Column:
@@ -23,12 +25,17 @@ def _tokens(line: Column) -> Column:
 
 
 def _leaf(tokens: Column) -> Column:
-    leading = F.transform(F.slice(tokens, 1, DEPTH), lambda t: F.when(t.rlike("[0-9]"), F.lit("*")).otherwise(t))
+    leading = F.transform(F.slice(tokens, 1, DEPTH), lambda t: F.when(t.rlike(DIGIT), F.lit("*")).otherwise(t))
     return F.xxhash64(F.size(tokens), leading)
 
 
 def recurring_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = 10, min_fixed: float = 0.5
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_documents: int = 10,
+    min_fixed: float = 0.8,
+    min_share: float = 0.1,
 ) -> DataFrame:
     """Lines to drop: one row per document, ``_document`` and the array ``_keys`` of line keys."""
     document = F.xxhash64(id_col, text_col).alias("_document")
@@ -36,25 +43,54 @@ def recurring_lines(
         document, F.col(id_col).alias("_id"), F.explode(F.array_distinct(lines_with_words(F.col(text_col)))).alias("_line")
     ).select("*", _tokens(F.col("_line")).alias("_tokens"))
     lines = lines.select("_document", "_id", "_line", _leaf(F.col("_tokens")).alias("_leaf"))
-    busy = lines.groupBy("_leaf").count().where(F.col("count") >= min_documents).select("_leaf")
+    busy = lines.groupBy("_leaf").agg(F.count("*").alias("_all")).where(F.col("_all") >= min_documents)
+    busy = stored(busy, "busy-leaves")
     # A leaf of few documents holds no recurring template, so only the lines of busy leaves go on.
-    lines = lines.join(stored(busy, "busy-leaves"), "_leaf").withColumn("_key", line_key(F.col("_line")))
+    lines = lines.join(busy.select("_leaf"), "_leaf").withColumn("_key", line_key(F.col("_line")))
     lines = stored(lines, "busy-lines")
 
     distinct = lines.groupBy("_leaf", "_key").agg(F.count("*").alias("_n"), F.min("_line").alias("_line"))
     placed = distinct.select("_leaf", "_key", "_n", F.posexplode(_tokens(F.col("_line"))).alias("_at", "_token"))
-    placed = placed.select("_leaf", "_key", "_n", F.xxhash64("_at", "_token").alias("_token"))
-    fixed = placed.groupBy("_leaf", "_token").agg(F.sum("_n").alias("_seen")).where(F.col("_seen") >= min_documents)
-    templates = (
-        placed.join(fixed.withColumn("_fixed", F.lit(1)), ["_leaf", "_token"], "left")
+    digit = F.col("_token").rlike(DIGIT)
+    placed = placed.select(
+        "_leaf",
+        "_key",
+        "_n",
+        (F.col("_at") >= DEPTH).alias("_further"),
+        digit.alias("_digit"),
+        F.xxhash64("_at", F.when(digit, "*").otherwise(F.col("_token"))).alias("_token"),
+    )
+    fixed = (
+        placed.where("_further and not _digit")
+        .groupBy("_leaf", "_token")
+        .agg(F.sum("_n").alias("_seen"))
+        .where(F.col("_seen") >= min_documents)
+        .join(busy, "_leaf")
+        .where(F.col("_seen") >= min_share * F.col("_all"))
+        .select("_leaf", "_token", F.lit(True).alias("_fixed"))
+    )
+    word, same = ~F.col("_digit"), ~F.col("_further") | F.col("_digit") | F.col("_fixed").isNotNull()
+    counted = (
+        placed.join(fixed, ["_leaf", "_token"], "left")
         .groupBy("_leaf", "_key")
         .agg(
-            F.bit_xor(F.when(F.col("_fixed") == 1, F.col("_token"))).alias("_template"),
-            (F.count("_fixed") / F.count("*")).alias("_share"),
+            F.max("_n").alias("_n"),
+            F.bit_xor(F.when(same, F.col("_token"))).alias("_pattern"),
+            F.bit_xor("_token").alias("_form"),
+            F.count("*").alias("_size"),
+            F.count_if(word).alias("_words"),
+            F.count_if(word & same).alias("_same_words"),
+            F.count_if("_further").alias("_rest"),
+            F.count_if(F.col("_further") & same).alias("_same_rest"),
         )
-        .where(F.col("_share") >= min_fixed)
-        .select("_leaf", "_key", "_template")
     )
+    # Half of a template must be words, or rows of numbers would all be alike; such a row recurs only as it is.
+    patterned = (F.col("_same_rest") >= min_fixed * F.col("_rest")) & (2 * F.col("_same_words") >= F.col("_size"))
+    template = F.when(patterned, F.col("_pattern")).when(2 * F.col("_words") >= F.col("_size"), F.col("_form"))
+    templates = counted.select("_leaf", "_key", "_n", F.coalesce(template, "_key").alias("_template"))
+    templates = stored(templates, "templates")
+    often = templates.groupBy("_leaf", "_template").agg(F.sum("_n").alias("_seen")).where(F.col("_seen") >= min_documents)
+    templates = templates.join(often, ["_leaf", "_template"]).select("_leaf", "_key", "_template")
     found = lines.select("_document", "_id", "_leaf", "_key").join(templates, ["_leaf", "_key"])
     found = stored(found.select("_document", "_id", "_key", "_leaf", "_template"), "line-templates")
     recurring = (
@@ -76,9 +112,11 @@ def recurring_lines(
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
     """Every document with the recurring lines taken out of its text, and ``n_dropped_lines``.
 
-    ``limits``: ``min_documents`` that a template must recur in, and
-    ``min_fixed``, the share of a line's tokens that must belong to the
-    template.  The document with the lowest id keeps its lines, so nothing
+    ``limits``: ``min_documents`` that a template must recur in; ``min_share``,
+    the share of its leaf's lines that a token needs to belong to the template;
+    and ``min_fixed``, the share of a line's tokens after the leading ones that
+    must do so or hold a digit.  Lines that differ in nothing but tokens with
+    digits share a template in any case, if half of their tokens are words.  The document with the lowest id keeps its lines, so nothing
     vanishes from the corpus.  A null text stays null; rows that repeat both id
     and text count as one document and are all returned; a null id sorts first;
     other columns pass through.

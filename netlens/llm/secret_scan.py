@@ -1,8 +1,8 @@
 """Credentials in documents: known forms, and strings that pass for random.
 
 Long runs of letters, digits and a few marks are candidates.  The smallest
-encoding that holds a candidate (hexadecimal, base 32, base 62 or base 64) sets
-its alphabet, and three tests ask whether its characters could be drawn evenly
+encoding that holds a candidate (hexadecimal, base 32, base 36, base 62 or base
+64, the first three in either case) sets its alphabet, and three tests ask whether its characters could be drawn evenly
 and independently from it: chi-squared uniformity, runs about the middle of the
 alphabet, and serial correlation.  Their joint p-values are ranked over the
 whole corpus, apart for each length class, and candidates that the ranking
@@ -34,8 +34,12 @@ ASSIGN_HINTS = ("password", "passwd", "secret", "token", "api_key", "apikey")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX_DIGITS = "0123456789abcdef"
 BASE_32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+BASE_36 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 BASE_62 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
-ENCODINGS = (HEX_DIGITS, HEX_DIGITS.upper(), BASE_32, BASE_62, BASE_62 + "+/", BASE_62 + "-_")
+ENCODINGS = (
+    *(HEX_DIGITS, HEX_DIGITS.upper(), BASE_32, BASE_32.lower(), BASE_36, BASE_36.lower()),
+    *(BASE_62, BASE_62 + "+/", BASE_62 + "-_"),
+)
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX, MIN_RANDOM = 6, 20, 24, 20
 BINS = 400
 BINS_PER_DECADE = 20

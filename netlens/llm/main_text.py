@@ -33,14 +33,25 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 # Elements without content, which are never closed.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 FURNITURE = set("nav footer aside form dialog menu".split())
-ARTICLE = {"article", "main"}
 # Words in class, id and role that mark page furniture.
 FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer header masthead menu nav navbar navigation newsletter notice pagination "
     "popup promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside them in one name: "site-footer" is furniture, "has-sidebar" and "entry-header" are not.
+HOLDER_WORDS = set(
+    "area bar block body bottom box button buttons container form global icons inner item left links list main modal "
+    "overlay policy posts primary right secondary section site slot top unit widgets wrap wrapper".split()
+)
+# Furniture that often holds article elements of its own, such as comments and teasers.
+TEASER_WORDS = set(
+    "ad ads advert advertisement advertising comment comments complementary disqus promo promotion related replies "
+    "sidebar sponsor sponsored".split()
+)
 OUTSIDE, NEUTRAL, INSIDE = -1, 0, 1
+# Outside as well: among teasers only a main element counts as article again, in closed elements nothing does.
+TEASERS, CLOSED = -2, -3
 
 # Labelled blocks of nine typical pages, one page a row and in page order.  Each block: where it
 # stands (-1 in page furniture, 0 unmarked, 1 in an article), words, linked words, main text or not.
@@ -65,24 +76,28 @@ class Block(NamedTuple):
 
 
 def _place(tag: str, attributes: str, outer: int) -> int:
-    """Where an element's content stands: furniture stays so down to the leaves."""
-    if outer == OUTSIDE or tag in FURNITURE:
-        return OUTSIDE
+    """Where an element's content stands; an article in a wrapper marked as furniture is still one."""
+    if outer == CLOSED or tag in FURNITURE:
+        return CLOSED
     marks: set[str] = set()
     if attributes.strip() and tag not in ("html", "body"):
         for name, *values in ATTRIBUTE.findall(attributes):
             value, name = "".join(values).lower(), name.lower()
             if name == "hidden" or name == "aria-hidden" and value == "true":
-                return OUTSIDE
+                return CLOSED
             if name == "style":
                 if re.search(r"display\s*:\s*none", value):
-                    return OUTSIDE
+                    return CLOSED
             else:
-                marks |= set(re.split(r"[^a-z]+", value))
-    if tag in ARTICLE:
+                for words in (set(re.findall("[a-z]{2,}", v)) for v in value.split()):
+                    if words <= FURNITURE_WORDS | HOLDER_WORDS:
+                        marks |= words & FURNITURE_WORDS
+    if tag == "main" or tag == "article" and (outer > OUTSIDE or outer == OUTSIDE and not marks):
         return INSIDE
-    if tag == "header" and outer != INSIDE or marks & FURNITURE_WORDS:
-        return OUTSIDE
+    if marks & TEASER_WORDS:
+        return TEASERS
+    if tag == "header" and outer != INSIDE or marks:
+        return min(outer, OUTSIDE)
     return outer
 
 
@@ -98,7 +113,7 @@ def page_blocks(page: str) -> list[Block]:
         if text:
             linked = sum(len(p.split()) for p, is_link in pieces if is_link)
             words = text.count(" ") + 1
-            blocks.append(Block(text, place, words, min(linked, words)))
+            blocks.append(Block(text, max(place, OUTSIDE), words, min(linked, words)))
         pieces.clear()
 
     for mark in MARKUP.finditer(page):

@@ -4,7 +4,8 @@ Listed rules fit a host with its subdomains and the start of a path; the
 longest that fits decides.  For the other URLs, labelled URLs are taken apart
 into tokens, frequent token combinations are mined by FP-growth, and those that
 imply a label with enough confidence and support become rules of their own.
-They are looked up through an inverted index on one token each.  Everything is
+Blocked URLs may be rare, so their combinations are counted among themselves
+first and their confidence is taken over all URLs.  Rules are looked up through an inverted index on one token each.  Everything is
 built from DataFrame functions and Spark's own FP-growth.
 """
 
@@ -17,6 +18,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netlens.llm.lines import stored
+
 BLOCK, ALLOW = "block", "allow"
 
 
@@ -59,13 +62,69 @@ def url_tokens() -> Column:
     return F.array_distinct(F.filter(words, lambda w: ~w.rlike("^[0-9]*$")))
 
 
+def block_rules(labelled: DataFrame, min_support: float, min_confidence: float, max_tokens: int) -> DataFrame:
+    """Token combinations that imply block, with support relative to the URLs labelled so.
+
+    A token that only blocked URLs have is a rule by itself, so larger
+    combinations are made of the other tokens.  Returns ``tokens``, ``label``,
+    ``confidence`` and ``support``, the latter relative to all URLs.
+    """
+    sets = labelled.where(F.col("label").isNotNull()).select(
+        F.array_sort("tokens").alias("tokens"), (F.col("label") == BLOCK).cast("long").alias("own")
+    )
+    sets = stored(sets.groupBy("tokens").agg(F.sum("own").alias("own"), F.count("*").alias("all")), "token-sets")
+    n_own, n_all = sets.agg(F.coalesce(F.sum("own"), F.lit(0)), F.coalesce(F.sum("all"), F.lit(0))).first()
+    least = max(1, min_support * n_own)
+    numbers = F.sum("own").alias("own"), F.sum("all").alias("all")
+    single = sets.select(F.explode("tokens").alias("token"), "own", "all").groupBy("token").agg(*numbers)
+    single = stored(single.where(F.col("own") >= least), "block-tokens")
+    found = single.select(F.array("token").alias("tokens"), "own", "all")
+    # Every token set is cut down to the tokens that are left to combine, the rarest first.
+    mixed = single.where(F.col("own") < F.col("all")).select("token", F.struct("all", "token").alias("ranked"))
+    rest = (
+        sets.select(F.xxhash64("tokens").alias("set"), "own", "all", F.explode("tokens").alias("token"))
+        .join(mixed, "token")
+        .groupBy("set", "own", "all")
+        .agg(F.array_sort(F.collect_list("ranked"))["token"].alias("rest"))
+        .groupBy("rest")
+        .agg(*numbers)
+    )
+    rest = stored(rest, "mixed-tokens")
+    grown = rest.where("own > 0").select(F.array().cast("array<string>").alias("tokens"), "rest", "own")
+    for size in range(1, max_tokens + 1):
+        grown = grown.select("tokens", "rest", "own", F.posexplode("rest").alias("at", "token")).select(
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("rest", F.col("at") + 2, F.greatest(F.size("rest"), F.lit(1))).alias("rest"),
+            "own",
+        )
+        if size > 1:
+            often = grown.groupBy("tokens").agg(F.sum("own").alias("own")).where(F.col("own") >= least)
+            often = stored(often.withColumn("token", F.col("tokens")[0]), f"block-combinations-{size}")
+            everywhere = (
+                rest.select("rest", F.col("all"), F.explode("rest").alias("token"))
+                .join(often, "token")
+                .where(F.size(F.array_except("tokens", "rest")) == 0)
+                .groupBy("tokens")
+                .agg(F.max("own").alias("own"), F.sum("all").alias("all"))
+            )
+            found = found.unionByName(everywhere)
+    confidence = F.col("own") / F.col("all")
+    return found.where(confidence >= min_confidence).select(
+        F.array_sort("tokens").alias("tokens"),
+        F.lit(BLOCK).alias("label"),
+        confidence.alias("confidence"),
+        (F.col("own") / n_all).alias("support"),
+    )
+
+
 def mine_rules(
     labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.95, max_tokens: int = 3
 ) -> DataFrame:
     """Token combinations that imply a label: ``tokens``, ``label``, ``confidence``, ``support``, ``key``.
 
     ``labelled`` has ``tokens`` and ``label``.  A rule is pruned if a part of
-    it implies the same label at no less confidence.  ``key`` is the rule's
+    it implies the same label at no less confidence.  Support is relative to
+    all URLs, for block to those labelled so.  ``key`` is the rule's
     rarest token, under which the inverted index files it.
     """
     marked = labelled.where(F.col("label").isNotNull()).select(
@@ -73,13 +132,14 @@ def mine_rules(
     )
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(marked)
     rules = model.associationRules.where(
-        F.col("consequent")[0].startswith("=") & (F.size("antecedent") <= max_tokens)
+        F.col("consequent")[0].startswith("=") & (F.col("consequent")[0] != "=" + BLOCK) & (F.size("antecedent") <= max_tokens)
     ).select(
         F.array_sort("antecedent").alias("tokens"),
         F.substring(F.col("consequent")[0], 2, 99).alias("label"),
         "confidence",
         "support",
     )
+    rules = stored(rules.unionByName(block_rules(labelled, min_support, min_confidence, max_tokens)), "url-rules")
     part, whole = rules.alias("part"), rules.select("*", F.explode("tokens").alias("token")).alias("whole")
     heads = part.select("*", F.col("tokens")[0].alias("token")).alias("part")
     implied = whole.join(
@@ -91,7 +151,7 @@ def mine_rules(
         & (F.size(F.array_except("part.tokens", "whole.tokens")) == 0),
     ).select(F.col("whole.tokens").alias("tokens"), F.col("whole.label").alias("label"))
     pruned = rules.join(implied.distinct(), ["tokens", "label"], "left_anti")
-    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
+    single = labelled.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("freq"))
     rarest = (
         pruned.select("tokens", "label", F.explode("tokens").alias("token"))
         .join(single, "token")

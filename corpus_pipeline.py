@@ -39,8 +39,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    leaks = decontamination.benchmark_passages(docs, scan_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Ids may be null, and a null never equals another in a join.
+    keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    leaks = decontamination.benchmark_passages(keyed, scan_table(spark, tables_dir, "benchmark"), id_col="_row")
+    return keyed.join(leaks.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netlens.llm import byte_bpe, decontamination, line_rules, line_templates, main_text, ngram_join, secret_scan, url_rules
+from netlens.llm import (
+    byte_bpe,
+    decontamination,
+    lexical_search,
+    line_rules,
+    line_templates,
+    main_text,
+    ngram_join,
+    packing,
+    secret_scan,
+    url_rules,
+    vector_codes,
+)
 from netlens.llm.labelled import is_held_out, training_sample
 from netlens.llm.neighbour_quality import fit_neighbours, score_quality
 from netlens.llm.subword_toxicity import score_toxicity, train_subwords
@@ -16,6 +28,7 @@ from netlens.sources.tables import scan_table
 QUALITY_SAMPLE_ROWS = 4_000
 TOXICITY_SAMPLE_ROWS = 8_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 URL_RULES = (
     url_rules.ListedRule("net", "", url_rules.BLOCK),
     url_rules.ListedRule("example.net", "/en/", url_rules.ALLOW),
@@ -31,6 +44,12 @@ def tokenizer_ranks(folder: str | None = None) -> dict[bytes, int]:
     return byte_bpe.ByteBpe.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE)).ranks
 
 
+def word_tokenizer(folder: str | None = None) -> str:
+    """The definition of the word-level BPE tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE), encoding="utf-8") as file:
+        return file.read()
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return main_text.extract_main_text(scan_table(spark, tables_dir, "pages"))
@@ -90,3 +109,29 @@ def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> D
     docs = scan_table(spark, tables_dir, "documents", ["doc_id", "text"])
     cleaned = line_templates.drop_recurring_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 4,096 tokens."""
+    packed = packing.pack_documents(scan_table(spark, tables_dir, "documents", ["doc_id", "text"]), word_tokenizer())
+    return packed.drop("token_ids").withColumnRenamed("checksum", "ids_crc32")
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    docs = scan_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return lexical_search.search_documents(docs, scan_table(spark, tables_dir, "benchmark", ["item_id", "text"]), k=50)
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight-part codes of all embeddings, with the error of each and of all that share its label."""
+    coded, codebook = vector_codes.compress_vectors(scan_table(spark, tables_dir, "embeddings"))
+    # A label may hold a large share of the rows: errors are summed per task before they meet, and joined back.
+    totals = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return coded.join(totals.withColumnRenamed("label", "of"), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebook_digest(codebook, 8)).alias("codebooks_sha256"),
+    )

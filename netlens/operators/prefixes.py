@@ -13,12 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from netlens.functions import inet as I
+from netlens.functions import prefix_bits
 from netlens.operators import ordered
 
 MIN_LONG = I.MIN_LONG
@@ -236,35 +235,8 @@ def _v4_blocks(s: Column, e: Column) -> Column:
     )
 
 
-@F.pandas_udf(
-    T.ArrayType(
-        T.StructType(
-            [T.StructField("hi", T.LongType()), T.StructField("lo", T.LongType()), T.StructField("masklen", T.IntegerType())]
-        )
-    )
-)
-def _v6_blocks(s_h: pd.Series, s_l: pd.Series, e_h: pd.Series, e_l: pd.Series) -> pd.Series:
-    """Minimal aligned IPv6 blocks covering [s, e]; words in unsigned-ordered form."""
-
-    def word(x):
-        return (int(x) ^ MIN_LONG) & ((1 << 64) - 1)
-
-    def signed(x):
-        return x - (1 << 64) if x >= (1 << 63) else x
-
-    out = []
-    for a, b, c, d in zip(s_h, s_l, e_h, e_l):
-        lo_v = (word(a) << 64) | word(b)
-        hi_v = (word(c) << 64) | word(d)
-        blocks = []
-        while lo_v <= hi_v:
-            size = (lo_v & -lo_v).bit_length() - 1 if lo_v else 128
-            while size > 0 and lo_v + (1 << size) - 1 > hi_v:
-                size -= 1
-            blocks.append({"hi": signed(lo_v >> 64), "lo": signed(lo_v & ((1 << 64) - 1)), "masklen": 128 - size})
-            lo_v += 1 << size
-        out.append(blocks)
-    return pd.Series(out)
+def _v6_word(bits: str, start: int) -> Column:
+    return F.expr(f"CAST(conv(substr({bits}, {start}, 64), 2, -10) AS BIGINT)")
 
 
 def intervals_to_prefixes(iv: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -273,13 +245,19 @@ def intervals_to_prefixes(iv: DataFrame, keep: Sequence[str]) -> DataFrame:
         *keep,
         F.explode(_v4_blocks(I.ukey(F.col("s_l")), I.ukey(F.col("e_l")))).alias("__b"),
     ).select(*keep, I.v4_from_long(F.col("__b.lo"), F.col("__b.masklen")).alias("prefix"))
-    v6 = iv.filter(F.col("fam") == 6).select(
-        *keep, F.explode(_v6_blocks("s_h", "s_l", "e_h", "e_l")).alias("__b")
-    ).select(
-        *keep,
-        F.struct(
-            F.lit(6).alias("family"), F.col("__b.hi").alias("hi"), F.col("__b.lo").alias("lo"), F.col("__b.masklen").alias("masklen")
-        ).cast(I.INET_TYPE).alias("prefix"),
+    words = {name: [F.lpad(F.bin(I.ukey(F.col(f"{name}_{half}"))), 64, "0") for half in "hl"] for name in "se"}
+    ends = [F.concat(F.lit("6"), *words[name]).alias(f"__{name}") for name in "se"]
+    v6 = (
+        iv.filter(F.col("fam") == 6)
+        .select(*keep, *ends)
+        .select(*keep, F.explode(F.expr(prefix_bits.covering("__s", "__e"))).alias("__b"))
+        .select(*keep, F.expr(prefix_bits.first("__b")).alias("__a"), (F.length("__b") - 1).alias("__len"))
+        .select(
+            *keep,
+            F.struct(F.lit(6).alias("family"), _v6_word("__a", 2).alias("hi"), _v6_word("__a", 66).alias("lo"), F.col("__len").alias("masklen"))
+            .cast(I.INET_TYPE)
+            .alias("prefix"),
+        )
     )
     return v4.unionByName(v6)
 

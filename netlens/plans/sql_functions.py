@@ -1,25 +1,19 @@
 """The library's functions for Spark SQL users.
 
 Scalar functions are SQL user-defined functions (``CREATE TEMPORARY FUNCTION
-... RETURN <expression>``): Spark inlines their bodies into the calling
-query, so they run inside whole-stage code generation like built-ins.  Prefix
-merge and exclusion work on an array argument and are Arrow-batched pandas
-UDFs around Python's ``ipaddress`` (a per-row helper; the caller bounds the
-array, e.g. by grouping per /16).  The set-returning ``subnet`` is a SQL
-table function usable with ``LATERAL``; the whole-table jobs (supernetting,
-distance bands, profile groups) are offered as temporary views.
+... RETURN <expression>``): Spark puts their bodies into the calling query, so
+they run like built-ins.  Table functions (``RETURNS TABLE``) are queries over
+the session's views: ``subnet(cidr, len)`` for ``LATERAL`` use,
+``supernetting(table, key, key, prefix)`` and ``distance_bands(host)``.
 """
 
 from __future__ import annotations
 
-import ipaddress
-
-import pandas as pd
 from pyspark.sql import SparkSession
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
 
+from netlens.functions import prefix_bits as bits
 from netlens.functions.inet import _V4_RE
+from netlens.operators import similarity
 from netlens.operators.reconcile import RELATION_WEIGHTS
 
 _V4_PREFIX_RE = _V4_RE[:-1] + r"(/([0-9]|[12][0-9]|3[0-2]))?$"
@@ -102,75 +96,160 @@ WHERE is_v4_prefix(cidr)""",
 ]
 
 
-def _networks(texts) -> list:
-    out = []
-    for t in texts:
-        if t is None:
-            continue
-        try:
-            out.append(ipaddress.ip_network(t.strip(), strict=False))
-        except ValueError:
-            continue
-    return out
-
-
-def _merge_one(texts) -> list[str] | None:
-    if texts is None:
-        return None
-    nets = _networks(texts)
-    merged = []
-    for version in (4, 6):
-        merged += [str(n) for n in ipaddress.collapse_addresses([n for n in nets if n.version == version])]
-    return merged
-
-
-def _exclude_one(universe: str | None, texts) -> list[str] | None:
-    if universe is None:
-        return None
-    u = _networks([universe])
-    if not u:
-        return None
-    remaining = [u[0]]
-    for n in _networks(texts if texts is not None else []):
-        if n.version != u[0].version:
-            continue
-        nxt = []
-        for r in remaining:
-            if n.supernet_of(r):
-                continue
-            if r.supernet_of(n):
-                nxt.extend(r.address_exclude(n))
-            else:
-                nxt.append(r)
-        remaining = nxt
-    return [str(n) for n in ipaddress.collapse_addresses(remaining)]
-
-
-@pandas_udf(ArrayType(StringType()))
-def inet_merge(cidrs: pd.Series) -> pd.Series:
-    """Smallest sorted prefix list covering the same addresses as the array."""
-    return cidrs.map(_merge_one)
-
-
-@pandas_udf(ArrayType(StringType()))
-def inet_exclude(universe: pd.Series, cidrs: pd.Series) -> pd.Series:
-    """The universe prefix minus the array's prefixes, as a minimal sorted list."""
-    return pd.Series([_exclude_one(u, c) for u, c in zip(universe, cidrs)])
+def _texts_of(ranges: str) -> str:
+    blocks = f"flatten(transform({ranges}, r -> {bits.covering('r.s', 'r.e')}))"
+    return f"transform({blocks}, b -> {bits.text('b')})"
+
+
+def _parsed(cidrs: str) -> str:
+    return f"array_distinct(transform({cidrs}, t -> {bits.parse('t')}))"
+
+
+def _left_of(universe: str) -> str:
+    return bits.let(bits.islands(_parsed("coalesce(cidrs, array())")), lambda i: _texts_of(bits.gaps(universe, i)))
+
+
+# Malformed and NULL members of the arrays are left out; so are those of another family than the universe's.
+ARRAY_SQL = [
+    f"""CREATE OR REPLACE TEMPORARY FUNCTION inet_merge(cidrs ARRAY<STRING>) RETURNS ARRAY<STRING>
+COMMENT 'the fewest prefixes that cover the same addresses, in order'
+RETURN {bits.let(bits.islands(_parsed("cidrs")), _texts_of)}""",
+    f"""CREATE OR REPLACE TEMPORARY FUNCTION inet_exclude(universe STRING, cidrs ARRAY<STRING>) RETURNS ARRAY<STRING>
+COMMENT 'the addresses of a prefix that no prefix of the array covers, as the fewest prefixes in order'
+RETURN {bits.let(bits.parse("universe"), lambda u: f"CASE WHEN {u} IS NOT NULL THEN {_left_of(u)} END")}""",
+]
+
+# Family and leading address bits of a slice.
+SLICE_BITS = 1 + 16
+
+# Ranges that touch or overlap are joined per owner: first within slices of the
+# address space, so that a large owner is spread over many tasks, then across them.
+SUPERNETTING_SQL = f"""CREATE OR REPLACE TEMPORARY FUNCTION supernetting(source STRING, asn_column STRING, name_column STRING, prefix_column STRING)
+RETURNS TABLE (asn STRING, organization_name STRING, network STRING)
+RETURN
+WITH listed AS (LISTINGS),
+prefixes AS (SELECT DISTINCT asn, name, {bits.parse("prefix")} AS p FROM listed),
+ranges AS (SELECT asn, name, {bits.first("p")} AS s, {bits.last("p")} AS e FROM prefixes WHERE p IS NOT NULL),
+seen AS (
+  SELECT *, max(e) OVER (PARTITION BY asn, name, left(s, {SLICE_BITS}) ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top FROM ranges),
+numbered AS (
+  SELECT *, count_if(top IS NULL OR s > top AND s <> {bits.after("top")})
+    OVER (PARTITION BY asn, name, left(s, {SLICE_BITS}) ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS n FROM seen),
+joined AS (SELECT asn, name, min(s) AS s, max(e) AS e FROM numbered GROUP BY asn, name, left(s, {SLICE_BITS}), n),
+seen_all AS (
+  SELECT *, max(e) OVER (PARTITION BY asn, name, left(s, 1) ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top FROM joined),
+numbered_all AS (
+  SELECT *, count_if(top IS NULL OR s > top AND s <> {bits.after("top")})
+    OVER (PARTITION BY asn, name, left(s, 1) ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS n FROM seen_all),
+islands AS (SELECT asn, name, min(s) AS s, max(e) AS e FROM numbered_all GROUP BY asn, name, left(s, 1), n),
+blocks AS (SELECT asn, name, explode({bits.covering("s", "e")}) AS p FROM islands)
+SELECT asn, name, {bits.text("p")} FROM blocks"""
+
+_SQUARES = "aggregate({a}, 0D, (t, x) -> t + x * x)"
+_APART = "aggregate(zip_with(p.features, s.features, (x, y) -> (x - y) * (x - y)), 0D, (t, x) -> t + x)"
+
+# Distances are cut into cells of twice the band's width.  After an empty cell a
+# new class starts in any case, so only runs of filled cells are walked in order.
+# Runs and classes are numbered over the whole table by counts per block of cells.
+DISTANCE_BANDS_SQL = f"""CREATE OR REPLACE TEMPORARY FUNCTION distance_bands(seed STRING)
+RETURNS TABLE (ips STRING, distances DOUBLE, class INT)
+RETURN
+WITH own AS (SELECT port, features, {_SQUARES.format(a="features")} AS norm FROM standard_port_profiles WHERE ip = seed),
+total AS (SELECT coalesce(sum(norm), 0D) AS norm, count(*) AS ports FROM own),
+sums AS (
+  SELECT p.ip, sum(CASE WHEN s.port IS NULL THEN {_SQUARES.format(a="p.features")} ELSE {_APART} END) AS apart,
+         coalesce(sum(s.norm), 0D) AS shared, count(s.port) AS ports
+  FROM standard_port_profiles p LEFT JOIN own s ON p.port = s.port GROUP BY p.ip),
+hosts AS (
+  SELECT ip, round(CASE WHEN ip = seed THEN 0D
+    ELSE sqrt(apart + CASE WHEN sums.ports = total.ports THEN 0D ELSE greatest(total.norm - shared, 0D) END) END, 9) AS d
+  FROM sums CROSS JOIN total),
+width AS (SELECT max(d) / count(*) AS step FROM hosts),
+cells AS (
+  SELECT DISTINCT d, step, CASE WHEN step > 0 THEN CAST(floor(d / (2 * step)) AS BIGINT) ELSE 0L END AS cell FROM hosts CROSS JOIN width),
+cell_counts AS (SELECT cell div 4096 AS block, count(DISTINCT cell) AS n FROM cells GROUP BY cell div 4096),
+cells_before AS (SELECT block, coalesce(sum(n) OVER (ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0L) AS n FROM cell_counts),
+runs AS (
+  SELECT d, step, cell, cell - b.n - dense_rank() OVER (PARTITION BY cell div 4096 ORDER BY cell) AS run
+  FROM cells JOIN cells_before b ON cell div 4096 = b.block),
+listed AS (SELECT run, min(cell) div 4096 AS block, min(step) AS step, array_sort(collect_list(d)) AS ds FROM runs GROUP BY run),
+walked AS (
+  SELECT run, block, aggregate(ds, CAST(struct(NULL, 0, array()) AS struct<start:double,n:int,classes:array<struct<d:double,n:int>>>),
+    (a, x) -> CASE WHEN a.start IS NULL OR x > a.start + step
+      THEN struct(x AS start, a.n + 1 AS n, array_append(a.classes, struct(x AS d, a.n + 1 AS n)) AS classes)
+      ELSE struct(a.start AS start, a.n AS n, array_append(a.classes, struct(x AS d, a.n AS n)) AS classes) END) AS w
+  FROM listed),
+class_counts AS (SELECT block, sum(w.n) AS n FROM walked GROUP BY block),
+classes_before AS (SELECT block, coalesce(sum(n) OVER (ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0L) AS n FROM class_counts),
+placed AS (
+  SELECT w.classes AS classes, b.n + coalesce(sum(w.n) OVER (PARTITION BY block ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0L) AS earlier
+  FROM walked JOIN classes_before b USING (block)),
+classes AS (SELECT c.d, CAST(earlier + c.n AS INT) AS class FROM placed LATERAL VIEW explode(classes) AS c)
+SELECT ip, hosts.d, class FROM hosts JOIN classes ON hosts.d = classes.d"""
 
 
 def register_scalar_functions(spark: SparkSession) -> None:
     """Make the value-returning functions callable from ``spark.sql``."""
-    for stmt in [*SCALAR_SQL, *VOTE_SQL]:
+    for stmt in [*SCALAR_SQL, *ARRAY_SQL, *VOTE_SQL]:
         spark.sql(stmt)
-    spark.udf.register("inet_merge", inet_merge)
-    spark.udf.register("inet_exclude", inet_exclude)
+
+
+def _name(text: str) -> str:
+    return "`" + text.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _listings(spark: SparkSession) -> str:
+    """Every table of the session with its owner and prefix columns chosen by name.
+
+    The names are constants in a call, so only the named table is read, and
+    only the named columns of it.
+    """
+    tables = [t.name for t in spark.catalog.listTables()]
+    branches = []
+    for table in tables:
+        plain = [f.name for f in spark.table(_name(table)).schema if not hasattr(f.dataType, "elementType") and not hasattr(f.dataType, "fields")]
+        whens = " ".join(f"WHEN {literal(c)} THEN CAST({_name(c)} AS STRING)" for c in plain)
+        picked = ", ".join(
+            f"CASE {arg} {whens} ELSE raise_error('no column ' || {arg}) END AS {out}"
+            for arg, out in (("asn_column", "asn"), ("name_column", "name"), ("prefix_column", "prefix"))
+        )
+        branches.append(f"SELECT {picked} FROM {_name(table)} WHERE source = {literal(table)}")
+    known = ", ".join(map(literal, tables)) or "''"
+    missing = f"SELECT '' AS asn, '' AS name, raise_error('no table ' || source) AS prefix WHERE source NOT IN ({known})"
+    return "\nUNION ALL ".join([*branches, missing])
+
+
+def register_supernetting(spark: SparkSession) -> None:
+    """Make ``supernetting(table, key, key, prefix)`` merge the prefixes of any table per owner.
+
+    All arguments are names, as texts.  An owner is a pair of key values, as
+    text; NULL is an owner of its own.  It knows the tables and views that the
+    session has when this is called; call it again after adding some.
+    """
+    spark.sql(SUPERNETTING_SQL.replace("LISTINGS", _listings(spark)))
+
+
+def register_distance_bands(spark: SparkSession, port_stats: str = "port_stats") -> None:
+    """Make ``distance_bands(host)`` class all hosts of a view by the distance of their port profiles from one host.
+
+    A host without a profile counts as one without ports.
+    """
+    standard = similarity.standard_profiles(spark.table(port_stats))
+    standard.select("ip", "port", similarity.feature_vector().alias("features")).createOrReplaceTempView("standard_port_profiles")
+    spark.sql(DISTANCE_BANDS_SQL)
 
 
 def register_table_functions(spark: SparkSession) -> None:
-    """Make ``subnet(cidr, len)`` usable as a (lateral) table function."""
+    """Make ``subnet(cidr, len)`` usable as a (lateral) table function, and ``supernetting`` over the session's tables."""
     register_scalar_functions(spark)
     for stmt in TABLE_SQL:
         spark.sql(stmt)
+    register_supernetting(spark)
 
 
 def register_table_views(spark: SparkSession, tables_dir: str) -> None:

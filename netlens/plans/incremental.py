@@ -23,6 +23,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,6 +51,11 @@ IP_APP_DOMAIN = Rollup("ip_app_domain", "hour", False, None, rollups.rollup_ip_a
 APP_SHARE = Rollup("app_share", "hour", True, None, rollups.rollup_app_share)
 
 
+def same_bucket(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Join condition on bucket keys; rows without a site belong together."""
+    return reduce(and_, [left[k].eqNullSafe(right[k]) if k == "site_id" else left[k] == right[k] for k in keys])
+
+
 def seed_log(spark: SparkSession, log: DataFrame, log_path: str) -> None:
     """Start a load log folder from an existing log table."""
     log.select("destination", "site_id", "bucket", "loaded_at").write.mode("errorifexists").parquet(log_path)
@@ -68,7 +75,7 @@ def pending(source: DataFrame, log: DataFrame, rollup: Rollup, now) -> DataFrame
         .distinct()
     )
     loaded = log.filter(F.col("destination") == rollup.destination).select(*keys).distinct()
-    return present.join(loaded, keys, "left_anti")
+    return present.join(loaded, same_bucket(present, loaded, keys), "left_anti")
 
 
 def within_buckets(source: DataFrame, todo: DataFrame, resolution: str) -> DataFrame:
@@ -99,7 +106,8 @@ def load_buckets(source: DataFrame, todo: DataFrame, dest_path: str, rollup: Rol
     keys = ["site_id", "bucket"] if rollup.per_site else ["bucket"]
     rows = source if rollup.qualifies is None else source.filter(rollup.qualifies())
     rows = within_buckets(rows, todo, rollup.resolution).withColumn("bucket", bucket_start("time", rollup.resolution))
-    out = rollup.aggregate(rows.join(todo.select(*keys), keys, "left_semi").drop("bucket"), rollup.resolution)
+    wanted = todo.select(*[F.col(k).alias(k) for k in keys])
+    out = rollup.aggregate(rows.join(wanted, same_bucket(rows, wanted, keys), "left_semi").drop("bucket"), rollup.resolution)
     parts = ["__site", "__bucket"] if rollup.per_site else ["__bucket"]
     tagged = out.withColumn("__bucket", bucket_key("time", rollup.resolution))
     if rollup.per_site:
@@ -155,7 +163,9 @@ def late_buckets(source: DataFrame, log: DataFrame, rollup: Rollup) -> DataFrame
         F.max("received_at").alias("last_arrival")
     )
     loaded = log.filter(F.col("destination") == rollup.destination).groupBy(*keys).agg(F.max("loaded_at").alias("loaded_at"))
-    return arrivals.join(loaded, keys).filter(F.col("last_arrival") > F.col("loaded_at")).drop("loaded_at")
+    return arrivals.join(
+        loaded, same_bucket(arrivals, loaded, keys) & (arrivals["last_arrival"] > loaded["loaded_at"]), "left_semi"
+    )
 
 
 def repair_late_buckets(spark: SparkSession, source: DataFrame, log_path: str, dest_path: str, rollup: Rollup) -> int:

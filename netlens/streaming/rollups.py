@@ -1,23 +1,24 @@
 """Structured Streaming rollups of the flow stream.
 
-Both rollups use an event-time watermark on ``time`` with a one-hour delay:
+The rollups use an event-time watermark on ``time`` with a one-hour delay:
 Spark drops a row whose time is below the watermark (the largest time of
 earlier micro-batches minus the delay) and emits a window once the watermark
 passes its end, so each closed hour or day is written exactly once in append
 mode.  Progress and aggregation state live in the checkpoint folder; a query
 stopped and started again on the same checkpoint resumes where it left off.
 
-Late rows are judged against the watermark of the batch before the previous
-one, so with batches of at most one hour of arrivals a row more than three
-hours late is always dropped and a row less than one hour late is always
-kept.
+Flows are summed into slices of five minutes before the hours and days, which
+bounds the state by the hosts, not the flows.  Late rows are judged by slice and
+against the watermark of the batch before the previous one, so with batches of
+at most 55 minutes of arrivals a row more than three hours late is always
+dropped and a row less than one hour late is always kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,45 +26,69 @@ from netlens.functions.timefuncs import bucket_key
 from netlens.operators import rollups
 
 DELAY = "1 hour"
+SLICE = "5 minutes"
 HOURLY_COLUMNS = ["site_id", "ip", "time", "bsc", "bcs", "hit", "flows"]
 
 
-def drop_late_rows(stream: DataFrame, delay: str = DELAY) -> DataFrame:
-    """Watermark ``time`` and drop each row that is late by itself.
+def sum_slices(stream: DataFrame, keys: Sequence[str], sums: Sequence[Column], delay: str = DELAY) -> DataFrame:
+    """Sums by ``keys`` and slices of a few minutes, with ``time`` inside the slice.
 
-    A windowed aggregate only drops rows whose whole window has closed, so a
-    row late by most of a window would still count.  Deduplicating on a fresh
-    per-row id together with ``time`` applies the watermark to every row
-    (no two rows share an id, so nothing else is removed); its state holds
-    one id per row of the last delay and is evicted as the watermark moves.
+    A windowed aggregate drops a row only once its whole window has closed, so
+    a row late by most of an hour or a day would still count there.  Summing
+    into short slices first applies the watermark almost row by row, and the
+    state holds one entry per key and open slice, however many flows there are.
     """
-    watched = stream.withWatermark("time", delay).withColumn("__row", F.expr("uuid()"))
-    return watched.dropDuplicates(["__row", "time"]).drop("__row")
+    sliced = stream.withWatermark("time", delay).groupBy(F.window("time", SLICE).alias("__slice"), *keys).agg(*sums)
+    return sliced.withColumn("time", F.window_time("__slice")).drop("__slice")
+
+
+def sum_again(slices: DataFrame, length: str, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Add up sums of shorter windows into windows of ``length``; ``time`` stays the column that says when."""
+    added = slices.groupBy(F.window("time", length).alias("__w"), *keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+    return added.withColumn("time", F.window_time("__w"))
 
 
 def hourly_host_totals(stream: DataFrame, delay: str = DELAY) -> DataFrame:
     """Hourly sums of bytes and hits and the flow count per site and host."""
-    watched = drop_late_rows(stream, delay)
-    agg = watched.groupBy(F.window("time", "1 hour").alias("__w"), "site_id", "ip").agg(
-        F.sum("bsc").alias("bsc"), F.sum("bcs").alias("bcs"), F.sum("hit").alias("hit"), F.count(F.lit(1)).alias("flows")
+    sums = [*[F.sum(c).alias(c) for c in ("bsc", "bcs", "hit")], F.count(F.lit(1)).alias("flows")]
+    hourly = sum_again(sum_slices(stream, ["site_id", "ip"], sums, delay), "1 hour", ["site_id", "ip"], ["bsc", "bcs", "hit", "flows"])
+    return hourly.withColumn("time", F.col("__w.start")).select(*HOURLY_COLUMNS)
+
+
+def hourly_app_shares(stream: DataFrame, delay: str = DELAY) -> DataFrame:
+    """Each application's hourly sums per site and host, and its share of the host's bytes and hits.
+
+    The host's hour is a third window over the applications' sums.  It closes
+    together with them and lists them beside their total; a host has few
+    applications an hour, so the lists stay short.  If application or action is
+    NULL, both are.
+    """
+    known = F.col("app_id").isNotNull() & F.col("action_id").isNotNull()
+    rows = stream.withColumns({c: F.when(known, F.col(c)) for c in ("app_id", "action_id")}).withColumn("__both", rollups.both_bytes())
+    keys, sums = ["site_id", "ip", "app_id", "action_id"], [*rollups.COUNTERS, "__both"]
+    apps = sum_again(sum_slices(rows, keys, [F.sum(c).alias(c) for c in sums], delay), "1 hour", keys, sums)
+    hosts = apps.groupBy(F.window("time", "1 hour").alias("__w"), "site_id", "ip").agg(
+        F.sum("__both").alias("__bytes"),
+        F.sum("hit").alias("__hits"),
+        F.collect_list(F.struct("app_id", "action_id", *rollups.COUNTERS)).alias("__apps"),
     )
-    return agg.select(
-        "site_id",
-        "ip",
-        F.col("__w.start").alias("time"),
-        *[F.col(c).cast("bigint").alias(c) for c in ("bsc", "bcs", "hit", "flows")],
+    share = lambda part, total: F.try_divide(100.0 * part, F.nullif(F.col(total), F.lit(0)).cast("double"))
+    own_bytes = F.coalesce("bsc", F.lit(0)) + F.coalesce("bcs", F.lit(0))
+    return (
+        hosts.select("site_id", "ip", F.col("__w.start").alias("time"), "__bytes", "__hits", F.inline("__apps"))
+        .withColumns({"tbpercent": share(own_bytes, "__bytes"), "thpercent": share(F.col("hit"), "__hits")})
+        .select(*rollups.APP_SHARE_COLUMNS)
     )
 
 
-def start_hourly_rollup(stream: DataFrame, out_path: str, checkpoint: str, delay: str = DELAY) -> StreamingQuery:
-    """Append closed hours to a Parquet folder; runs until the input available now is done.
+def _append_to(rows: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+    """Append closed windows to a Parquet folder; runs until the input available now is done.
 
     The file sink commits each batch through its own log, so a batch re-run
     after a failure does not write its rows twice.
     """
     return (
-        hourly_host_totals(stream, delay)
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .outputMode("append")
         .option("path", out_path)
         .option("checkpointLocation", checkpoint)
@@ -72,21 +97,22 @@ def start_hourly_rollup(stream: DataFrame, out_path: str, checkpoint: str, delay
     )
 
 
+def start_hourly_rollup(stream: DataFrame, out_path: str, checkpoint: str, delay: str = DELAY) -> StreamingQuery:
+    """Append each closed hour's host totals once."""
+    return _append_to(hourly_host_totals(stream, delay), out_path, checkpoint)
+
+
+def start_app_share_rollup(stream: DataFrame, out_path: str, checkpoint: str, delay: str = DELAY) -> StreamingQuery:
+    """Append each closed hour's application shares once."""
+    return _append_to(hourly_app_shares(stream, delay), out_path, checkpoint)
+
+
 def tagged_daily(stream: DataFrame, routes: Sequence[tuple[str, str]] = rollups.TAG_ROUTES, delay: str = DELAY) -> DataFrame:
     """Daily tagged sums per route from one read of the stream."""
-    watched = rollups.tag_routes(drop_late_rows(stream, delay), routes)
-    agg = watched.groupBy(
-        "route",
-        F.window("time", "1 day").alias("__w"),
-        "action_id",
-        "ip",
-        "domain_name",
-        "l7_proto",
-        "app_id",
-        "l4_proto_id",
-        "port",
-    ).agg(*rollups.sum_counters())
-    return agg.select(F.col("__w.start").alias("time"), *[c for c in agg.columns if c != "__w"])
+    keys = ["route", "action_id", "ip", "domain_name", "l7_proto", "app_id", "l4_proto_id", "port"]
+    slices = sum_slices(rollups.tag_routes(stream, routes), keys, rollups.sum_counters(), delay)
+    daily = sum_again(slices, "1 day", keys, rollups.COUNTERS)
+    return daily.withColumn("time", F.col("__w.start")).drop("__w")
 
 
 def start_tagged_fanout(

@@ -84,3 +84,21 @@ def test_fanout_moves_on_to_the_next_days(spark):
     assert P.catch_up_fanout(spark, flows, log, dest, NOW, routes) == 1
     assert days() == [1, 2, 3]
     assert P.catch_up_fanout(spark, flows, log, dest, NOW, routes) == 0
+
+
+def test_flows_without_a_site_are_loaded_once(spark):
+    root = run_folder(spark, "incremental-test")
+    log = _log(spark, root)
+    hour = lambda h: dt.datetime(2026, 3, 5, h, tzinfo=dt.timezone.utc)
+    flows = spark.createDataFrame([_flow(5, 10), _flow(5, 10, site=None), _flow(5, 10, site=None), _flow(5, 9, site=None)], SCHEMA)
+    for rollup in (P.IP_DOMAIN, P.APP_SHARE):
+        dest = f"{root}/{rollup.destination}"
+        assert P.catch_up(spark, flows, log, dest, rollup, NOW) == 3
+        rows = spark.read.parquet(dest).collect()
+        assert sorted((str(r.site_id), r.time.hour, r.hit) for r in rows) == [("1", 10, 1), ("None", 9, 1), ("None", 10, 2)]
+        assert P.catch_up(spark, flows, log, dest, rollup, NOW) == 0
+    late = flows.union(spark.createDataFrame([_flow(5, 10, site=None, received=hour(23))], SCHEMA))
+    dest = f"{root}/{P.IP_DOMAIN.destination}"
+    P.read_log(spark, log)
+    assert P.repair_late_buckets(spark, late, _log(spark, f"{root}/2", [("ip_domain", None, hour(10), hour(11))]), dest, P.IP_DOMAIN) == 1
+    assert [r.hit for r in spark.read.parquet(dest).where("site_id is null and hour(time) = 10").collect()] == [3]

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.functions import inet as I
+from netlens.functions import prefix_bits
+from netlens.operators import address_space
 from netlens.operators import prefixes as P
 from netlens.operators import reconcile as R
 from netlens.operators import relational
@@ -283,3 +285,26 @@ def subnet_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     nets = P.valid_prefixes(scan_table(spark, tables_dir, "asn_networks", ["network"]), "network", "p", family=4)
     split = P.subnet_split(nets, "p", 24)
     return split.select("network", "pos", I.prefix_text(F.col("child")).alias("child"))
+
+
+def source_traffic_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which prefix sources to trust: the traffic on whose owner each pair of sources agrees."""
+    flows = scan_table(spark, tables_dir, "flows", ["ip", "bsc", "bcs"])
+    return address_space.source_agreement(flows, scan_table(spark, tables_dir, "geo_prefixes", ["db_name", "cidr", "asn"]))
+
+
+def ownership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address ranges whose owner in the anchor listing differs from the owner that announces them."""
+    geo = scan_table(spark, tables_dir, "geo_prefixes", ["db_name", "cidr", "asn"]).where("db_name = 'ip2location'")
+    networks = scan_table(spark, tables_dir, "asn_networks", ["network", "number"])
+    # Announced owners are numbers, of which the smallest counts; listed ones are texts.
+    lowest = networks.groupBy("network").agg(F.min("number").alias("number"))
+    parsed = lowest.select(F.expr(prefix_bits.parse("network")).alias("p"), "number").where("p is not null")
+    announced = parsed.groupBy("p").agg(F.min("number").cast("string").alias("owner"))
+    changes = address_space.ownership_changes(address_space.owned_prefixes(geo, "cidr", "asn"), announced)
+    return changes.withColumnsRenamed({"listed_owner": "listed_asn", "announced_owner": "announced_asn"})
+
+
+def heavy_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts and subnets that carry at least a hundredth of all flows by themselves."""
+    return address_space.heavy_prefixes(scan_table(spark, tables_dir, "flows", ["ip", "bsc", "bcs"]))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from netlens.functions.domains import second_level_domain
 from netlens.functions.timefuncs import UNIT_MICROS, bucket_end, bucket_start, truncate, ts_lit
-from netlens.operators import relational, rollups
+from netlens.operators import activity, relational, rollups
+from netlens.session import run_folder
 from netlens.sources.tables import scan_table
 
 NOW = "2026-03-15 12:00:00"
@@ -258,6 +259,30 @@ SELECT w.ip, d.day, w.entries, w.services, coalesce(d.flows, 0) AS flows, coales
 FROM w LEFT JOIN d ON w.ip = d.ip
 """
 
+def app_reach_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct hosts of each application by day and site and overall, from stored hourly summaries."""
+    path = f"{run_folder(spark, 'app_reach')}/hourly"
+    activity.hourly_reach(scan_table(spark, tables_dir, "flows", ["site_id", "app_id", "time", "ip"])).write.parquet(path)
+    return activity.merged_reach(spark.read.parquet(path))
+
+
+def regular_callers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How regularly each host calls each domain; machines on a timer have a share near 1."""
+    return activity.regular_callers(scan_table(spark, tables_dir, "flows", ["ip", "domain_name", "time"]))
+
+
+REGULAR_CALLERS_SQL = """
+WITH calls AS (
+  SELECT DISTINCT ip, domain_name, CAST(floor(epoch_us(time) / 1000000) AS BIGINT) AS s FROM flows WHERE domain_name <> ''),
+gaps AS (SELECT ip, domain_name, s - lag(s) OVER (PARTITION BY ip, domain_name ORDER BY s) AS gap FROM calls),
+medians AS (
+  SELECT ip, domain_name, median(gap) AS median_gap FROM gaps WHERE gap IS NOT NULL GROUP BY ip, domain_name HAVING count(*) >= 10)
+SELECT ip, domain_name, count(*) + 1 AS calls, median_gap,
+       count(*) FILTER (abs(gap - median_gap) * 10 <= median_gap) / count(*) AS regular_share
+FROM gaps JOIN medians USING (ip, domain_name) WHERE gap IS NOT NULL GROUP BY ip, domain_name, median_gap
+"""
+
+
 _PENDING_HOURS = """
 WITH q AS (
   SELECT *, date_trunc('hour', time) AS b FROM flows

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -27,12 +28,22 @@ MARKUP = re.compile(
       | <[!?/][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 # Elements that don't end a block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements without content, which are never closed.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-FURNITURE = set("nav footer aside form dialog menu".split())
+FURNITURE = set("nav footer aside dialog menu".split())
+# Elements whose end tag may be missing, and the start tags that end them; any block ends a paragraph.
+ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+    "option": {"option"},
+}
 # Words in class, id and role that mark page furniture.
 FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -44,16 +55,20 @@ HOLDER_WORDS = set(
     "area bar block body bottom box button buttons container form global icons inner item left links list main modal "
     "overlay policy posts primary right secondary section site slot top unit widgets wrap wrapper".split()
 )
+# Words of the content itself: "article-comments" is furniture, but "article-header" holds the title.
+CONTENT_WORDS = set("article articles author content entry news page post posts reader readers stories story user users visitor visitors".split())
+HEADING_WORDS = set("header masthead banner notice".split())
 # Furniture that often holds article elements of its own, such as comments and teasers.
 TEASER_WORDS = set(
     "ad ads advert advertisement advertising comment comments complementary disqus promo promotion related replies "
     "sidebar sponsor sponsored".split()
 )
+NAME_WORDS = FURNITURE_WORDS | HOLDER_WORDS | CONTENT_WORDS
 OUTSIDE, NEUTRAL, INSIDE = -1, 0, 1
 # Outside as well: among teasers only a main element counts as article again, in closed elements nothing does.
 TEASERS, CLOSED = -2, -3
 
-# Labelled blocks of nine typical pages, one page a row and in page order.  Each block: where it
+# Labelled blocks of typical pages, one page a row and in page order.  Each block: where it
 # stands (-1 in page furniture, 0 unmarked, 1 in an article), words, linked words, main text or not.
 LABELLED_PAGES = (
     ((-1, 6, 6, 0), (-1, 9, 0, 0), (1, 8, 0, 1), (1, 70, 0, 1), (1, 2, 0, 1), (1, 45, 3, 1), (-1, 12, 0, 0)),
@@ -65,6 +80,10 @@ LABELLED_PAGES = (
     ((0, 1, 1, 0), (0, 1, 1, 0), (0, 10, 0, 1), (0, 28, 0, 1), (0, 18, 1, 1), (0, 22, 0, 1), (0, 8, 0, 0), (0, 2, 2, 0)),
     ((-1, 3, 3, 0), (1, 1, 0, 1), (-1, 10, 0, 0), (-1, 4, 4, 0), (1, 15, 15, 0), (1, 33, 0, 1), (-1, 2, 1, 0)),
     ((0, 25, 0, 1), (0, 30, 0, 1), (-1, 5, 0, 0), (0, 40, 3, 1), (0, 14, 0, 1), (-1, 28, 0, 0), (0, 3, 3, 0)),
+    ((0, 3, 0, 1), (0, 15, 0, 1), (0, 17, 0, 1), (0, 2, 0, 1), (0, 24, 1, 1), (0, 1, 1, 0), (0, 2, 2, 0)),
+    ((0, 1, 1, 0), (0, 6, 0, 1), (0, 12, 0, 1), (0, 5, 0, 1), (0, 11, 0, 1), (0, 19, 0, 1), (0, 4, 4, 0)),
+    ((-1, 2, 0, 0), (1, 6, 0, 1), (1, 2, 0, 1), (1, 3, 0, 1), (1, 5, 1, 1), (1, 2, 0, 1), (-1, 3, 0, 0)),
+    ((0, 4, 4, 0), (0, 7, 0, 1), (0, 3, 0, 1), (0, 45, 5, 1), (0, 2, 0, 1), (0, 60, 0, 1), (0, 3, 0, 1)),
 )
 
 
@@ -85,13 +104,13 @@ def _place(tag: str, attributes: str, outer: int) -> int:
             value, name = "".join(values).lower(), name.lower()
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return CLOSED
-            if name == "style":
-                if re.search(r"display\s*:\s*none", value):
-                    return CLOSED
-            else:
+            if name == "style" and re.search(r"display\s*:\s*none", value):
+                return CLOSED
+            if name in ("class", "id", "role"):
                 for words in (set(re.findall("[a-z]{2,}", v)) for v in value.split()):
-                    if words <= FURNITURE_WORDS | HOLDER_WORDS:
-                        marks |= words & FURNITURE_WORDS
+                    named = words & FURNITURE_WORDS
+                    if words <= FURNITURE_WORDS | HOLDER_WORDS or named and not named & HEADING_WORDS and words <= NAME_WORDS:
+                        marks |= named
     if tag == "main" or tag == "article" and (outer > OUTSIDE or outer == OUTSIDE and not marks):
         return INSIDE
     if marks & TEASER_WORDS:
@@ -102,11 +121,17 @@ def _place(tag: str, attributes: str, outer: int) -> int:
 
 
 def page_blocks(page: str) -> list[Block]:
-    """The page's text blocks in order: character references decoded, white space evened out, none empty."""
+    """The page's text blocks in order: character references decoded, white space evened out, none empty.
+
+    A form is page furniture unless it holds more than half of the page's
+    words: some sites put the whole page into one.
+    """
     blocks: list[Block] = []
+    forms: list[int] = []
     pieces: list[tuple[str, bool]] = []
-    open_tags: list[tuple[str, int]] = []
-    place, in_link, at = NEUTRAL, False, 0
+    open_tags: list[tuple[str, int, int]] = []
+    n_open: Counter[str] = Counter()
+    place, form, n_forms, in_link, at = NEUTRAL, 0, 0, False, 0
 
     def end_block() -> None:
         text = " ".join("".join(p for p, _ in pieces).split())
@@ -114,8 +139,15 @@ def page_blocks(page: str) -> list[Block]:
             linked = sum(len(p.split()) for p, is_link in pieces if is_link)
             words = text.count(" ") + 1
             blocks.append(Block(text, max(place, OUTSIDE), words, min(linked, words)))
+            forms.append(form)
         pieces.clear()
 
+    def close() -> str:
+        nonlocal place, form
+        name, place, form = open_tags.pop()
+        n_open[name] -= 1
+        return name
+
     for mark in MARKUP.finditer(page):
         if mark.start() > at:
             pieces.append((html.unescape(page[at : mark.start()]), in_link))
@@ -130,17 +162,24 @@ def page_blocks(page: str) -> list[Block]:
         end_block()
         in_link = False
         if mark["close"]:
-            for k in range(len(open_tags) - 1, -1, -1):
-                if open_tags[k][0] == tag:
-                    place = open_tags[k][1]
-                    del open_tags[k:]
-                    break
-        elif tag not in VOID and tag not in ("p", "li", "td", "th", "tr", "dd", "dt", "option"):
-            open_tags.append((tag, place))
+            while n_open[tag] and close() != tag:
+                pass
+        elif tag not in VOID:
+            while open_tags and (open_tags[-1][0] == "p" or open_tags[-1][0] in ENDED_BY.get(tag, ())):
+                close()
+            open_tags.append((tag, place, form))
+            n_open[tag] += 1
             place = _place(tag, mark["attributes"], place)
+            if tag == "form" and not form:
+                n_forms += 1
+                form = n_forms
     if at < len(page):
         pieces.append((html.unescape(page[at:]), in_link))
     end_block()
+    if n_forms:
+        size = np.bincount(forms, [b.words for b in blocks], n_forms + 1)
+        small = {f for f in range(1, n_forms + 1) if 2 * size[f] <= size.sum()}
+        blocks = [b._replace(place=OUTSIDE) if f in small else b for b, f in zip(blocks, forms, strict=True)]
     return blocks
 
 
@@ -162,21 +201,23 @@ class Tree(NamedTuple):
     high: Tree | None = None
 
 
-def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int = 6) -> Tree:
-    """A decision tree whose cuts lower the Gini impurity the most."""
+def grow_tree(features: np.ndarray, labels: np.ndarray, depth: int = 3, least: int = 4) -> Tree:
+    """A decision tree whose cuts lower the Gini impurity the most and leave at least ``least`` blocks on each side."""
     share = float(labels.mean())
     best = (share * (1 - share) * len(labels) - 1e-9, 0, 0.0)
     for k in range(features.shape[1]) if depth else ():
         values = np.unique(features[:, k])
         for cut in (values[1:] + values[:-1]) / 2:
             low = features[:, k] <= cut
+            if min(low.sum(), (~low).sum()) < least:
+                continue
             impurity = sum(labels[s].mean() * (1 - labels[s].mean()) * s.sum() for s in (low, ~low))
             best = min(best, (impurity, k, float(cut)))
     _, feature, cut = best
     low = features[:, feature] <= cut
     if not depth or best[0] >= share * (1 - share) * len(labels) - 1e-9 or low.all() or not low.any():
         return Tree(share)
-    parts = (grow_tree(features[s], labels[s], depth - 1) for s in (low, ~low))
+    parts = (grow_tree(features[s], labels[s], depth - 1, least) for s in (low, ~low))
     return Tree(share, feature, cut, *parts)
 
 

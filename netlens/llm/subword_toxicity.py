@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from netlens.llm.text_arrays import as_texts, join_texts, text_chunks
 
 BUCKETS = 1 << 17
-NGRAM_SIZES = (3, 4, 5, 6)
-WINDOW_WORDS = 3
+NGRAM_SIZES = (3, 4, 5, 6, 7, 8)
+WINDOW_WORDS = 2
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,18 +99,32 @@ def _top_windows(gain: np.ndarray, texts: Sequence[str]) -> list[np.ndarray]:
     return out
 
 
+def _log_odds(texts: Sequence[str], label: np.ndarray, prior: float = 2.0) -> np.ndarray:
+    """For every bucket, how much likelier toxic texts hold it than others, as a logarithm."""
+    texts_with = np.zeros((2, BUCKETS))
+    for first, last in text_chunks(texts):
+        bucket, window, text_of, _ = _ngrams(texts[first:last])
+        held = np.unique(text_of[window] * BUCKETS + bucket)
+        for toxic in (0, 1):
+            texts_with[toxic] += np.bincount((held % BUCKETS)[label[first + held // BUCKETS] == toxic], minlength=BUCKETS)
+    ratio = label.sum() / (len(label) - label.sum())
+    return np.log((texts_with[1] + prior * ratio) / (texts_with[0] + prior) / ratio)
+
+
 def train_subwords(
     texts: Sequence[str],
     toxic: Sequence[int],
     size: int = 8,
     epochs: int = 8,
-    rate: float = 0.05,
+    rate: float = 0.02,
     batch_texts: int = 128,
     seed: int = 7,
 ) -> SubwordModel:
     """Train n-gram vectors and softmax weights together, by Adam on each text's most toxic window.
 
-    Each epoch picks the windows anew with the vectors trained so far.  Every
+    Each epoch picks the windows anew with the vectors trained so far.  The
+    first vectors follow the n-grams' log-odds, or the first windows of a long
+    text would be picked blindly and most of them would miss its few toxic words.  Every
     text weighs the same: more weight on the rare toxic ones makes a small
     sample flag many clean texts.  Small batches give a small sample enough steps.
     """
@@ -118,7 +132,8 @@ def train_subwords(
     if len(label) == 0 or label.min() == label.max():
         return SubwordModel(np.zeros(BUCKETS, np.float32), 30.0 if len(label) and label[0] else -30.0)
     rng = np.random.default_rng(seed)
-    vectors, weights, bias = rng.normal(0, 0.1, (BUCKETS, size)), rng.normal(0, 0.1, size), 0.0
+    weights, bias = np.full(size, size**-0.5), -1.0
+    vectors = rng.normal(0, 0.01, (BUCKETS, size)) + _log_odds(texts, label)[:, None] * weights
     first, second = np.zeros((BUCKETS + 1, size)), np.zeros((BUCKETS + 1, size))
     step = 0
     for _ in range(epochs):

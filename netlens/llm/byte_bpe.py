@@ -8,19 +8,19 @@ and the classes.  Each distinct piece is merged once per worker and cached.
 
 The pieces are those of the split pattern
 ``'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+``
-with the letters and numbers of Python's Unicode tables.
+with the letters and numbers that the ``regex`` package knows, whose tables are newer than Python's.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
-import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +40,10 @@ LONG_PIECE = 64
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
     table = np.full(0x110000, SYMBOL, np.uint8)
-    for code in range(0x110000):
-        kind = unicodedata.category(chr(code))[0]
-        if kind in "LN":
-            table[code] = LETTER if kind == "L" else NUMBER
+    every = "".join(map(chr, range(0x110000)))
+    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER)):
+        for run in regex.finditer(pattern, every):
+            table[run.start() : run.end()] = kind
     table[WHITE_SPACE] = OTHER_SPACE
     for chars, kind in ((" ", SPACE), ("'", APOSTROPHE), ("stmd", SHORT_END), ("rv", R_OR_V), ("l", L), ("e", E)):
         table[[ord(c) for c in chars]] = kind

@@ -37,6 +37,7 @@ class Passages(NamedTuple):
     item: np.ndarray
     place: np.ndarray
     known: np.ndarray
+    q: int
 
 
 @lru_cache(maxsize=1)
@@ -61,32 +62,46 @@ def _fold(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return folded[places], places, joined.starts
 
 
-def _hashes(codes: np.ndarray) -> np.ndarray:
-    """Hash of the Q code points from each position on, built from those of 2 and 4."""
+def _hashes(codes: np.ndarray, q: int) -> np.ndarray:
+    """Hash of the q code points from each position on; that of ``Q`` is built from those of 2 and 4."""
     one = codes.astype(np.uint64) * FACTOR
-    two = one[:-1] * np.uint64(0xD6E8FEB86659FD93) + one[1:]
-    four = two[:-2] * np.uint64(0xA0761D6478BD642F) + two[2:]
-    eight = four[:-4] * np.uint64(0xE7037ED1A0B428DB) + four[4:]
-    return (eight ^ (eight >> np.uint64(31))) * FACTOR
-
-
-def index_passages(texts: Sequence[str]) -> Passages:
-    folded, hashes, items, places = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for i, text in enumerate(texts):
+    if q == Q:
+        two = one[:-1] * np.uint64(0xD6E8FEB86659FD93) + one[1:]
+        four = two[:-2] * np.uint64(0xA0761D6478BD642F) + two[2:]
+        mixed = four[:-4] * np.uint64(0xE7037ED1A0B428DB) + four[4:]
+    else:
+        n = len(codes) - q + 1
+        mixed = one[:n]
+        for k in range(1, q):
+            mixed = mixed * np.uint64(0xD6E8FEB86659FD93) + one[k : k + n]
+    return (mixed ^ (mixed >> np.uint64(31))) * FACTOR
+
+
+def gram_size(length: int) -> int:
+    """The longest q-grams, up to ``Q``, of which a passage keeps one however its edits are spread."""
+    return min(Q, length // (int(edit_budget(length)) + 1))
+
+
+def index_passages(texts: Sequence[str]) -> list[Passages]:
+    """One index for each length of q-grams that the passages need."""
+    folded = []
+    for text in texts:
         codes = _fold([text])[0][:-1]
         codes = codes[: len(codes) - 1] if len(codes) and codes[-1] == BLANK else codes
-        codes = codes[1:] if len(codes) and codes[0] == BLANK else codes
-        folded.append(codes)
-        if len(codes) >= Q:
-            own = _hashes(codes)
-            hashes.append(own)
-            items.append(np.full(len(own), i))
-            places.append(np.arange(len(own)))
-    found, item, place = np.concatenate(hashes), np.concatenate(items), np.concatenate(places)
+        folded.append(codes[1:] if len(codes) and codes[0] == BLANK else codes)
+    sizes = [gram_size(len(codes)) if len(codes) >= Q else 0 for codes in folded]
+    return [_index(folded, [i for i, size in enumerate(sizes) if size == q], q) for q in sorted({*sizes} - {0})]
+
+
+def _index(folded: list[np.ndarray], members: list[int], q: int) -> Passages:
+    grams = [_hashes(folded[i], q) for i in members]
+    found = np.concatenate(grams)
+    item = np.repeat(members, [len(g) for g in grams])
+    place = np.concatenate([np.arange(len(g)) for g in grams])
     order = np.argsort(found, kind="stable")
     known = np.zeros(1 << BITS, bool)
     known[found >> np.uint64(64 - BITS)] = True
-    return Passages(folded, found[order], item[order], place[order], known)
+    return Passages(folded, found[order], item[order], place[order], known, q)
 
 
 def edit_budget(length: int | np.ndarray) -> int | np.ndarray:
@@ -143,18 +158,26 @@ def _full_bands(
             yield item, int(keys[k] % span), hits
 
 
-def find_passages(index: Passages, texts: Sequence[str]) -> list[tuple[int, int, int, int, int]]:
+def find_passages(indexes: Sequence[Passages], texts: Sequence[str]) -> list[tuple[int, int, int, int, int]]:
     """``(text, passage, start, end, edits)`` of every passage found, the best place for each text and passage."""
-    found = []
+    best: dict[tuple[int, int], tuple[int, int, int, int, int]] = {}
+    for row in sorted((row for index in indexes for row in _candidates(index, texts)), key=lambda x: (x[4], x[2])):
+        best.setdefault(row[:2], row)
+    return sorted(best.values())
+
+
+def _candidates(index: Passages, texts: Sequence[str]) -> list[tuple[int, int, int, int, int]]:
+    """As ``find_passages``, with all places, for the passages of one index."""
+    found, q = [], index.q
     lengths = np.array([len(f) for f in index.folded] or [0])
     longest = int(lengths.max())
     budgets = edit_budget(lengths)
-    needed = np.maximum(lengths - Q + 1 - Q * budgets, 1)
+    needed = np.maximum(lengths - q + 1 - q * budgets, 1)
     for first, last in text_chunks(texts):
         codes, places, starts = _fold(texts[first:last])
-        if len(codes) < Q:
+        if len(codes) < q:
             continue
-        hashes = _hashes(codes)
+        hashes = _hashes(codes, q)
         at = np.flatnonzero(index.known[hashes >> np.uint64(64 - BITS)])
         left = np.searchsorted(index.hashes, hashes[at], "left")
         count = np.searchsorted(index.hashes, hashes[at], "right") - left
@@ -169,7 +192,7 @@ def find_passages(index: Passages, texts: Sequence[str]) -> list[tuple[int, int,
             own = min(int(np.searchsorted(borders, low + budget + lengths[item] // 2)), len(borders) - 1)
             head = int(borders[own - 1]) + 1 if own else 0
             lines, filled = np.unique(diagonal[hits], return_counts=True)
-            if filled.max() == lengths[item] - Q + 1:  # every q-gram in its place: no edits
+            if filled.max() == lengths[item] - q + 1:  # every q-gram in its place: no edits
                 start = int(lines[filled.argmax()]) - longest - head
                 edits, end = 0, start + int(lengths[item])
             else:
@@ -178,10 +201,7 @@ def find_passages(index: Passages, texts: Sequence[str]) -> list[tuple[int, int,
                 origin = int(starts[own])
                 bounds = int(places[head + start]) - origin, int(places[head + end - 1]) + 1 - origin
                 found.append((first + own, item, *bounds, edits))
-    best: dict[tuple[int, int], tuple[int, int, int, int, int]] = {}
-    for row in sorted(found, key=lambda x: (x[4], x[2])):
-        best.setdefault(row[:2], row)
-    return sorted(best.values())
+    return found
 
 
 def benchmark_passages(

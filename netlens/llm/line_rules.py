@@ -76,8 +76,8 @@ def apply_line_rules(
     stays whole.  Exact copies count as one text.  A document is kept if it passes the rules on its own text and at
     least ``min_left_percent`` of its characters are left.
 
-    A null text counts as empty and fails; rows with a null host form a host of
-    their own; repeated rows get the same verdict each; a null id sorts first;
+    A null text counts as empty and fails; rows with a null or an empty host form one
+    host; repeated rows get the same verdict each; a null id sorts first;
     other columns pass through.  The input must not already have the columns
     that are added.
     """

@@ -2,11 +2,11 @@
 
 Listed rules fit a host with its subdomains and the start of a path; the
 longest that fits decides.  For the other URLs, labelled URLs are taken apart
-into tokens, frequent token combinations are mined by FP-growth, and those that
-imply a label with enough confidence and support become rules of their own.
-Blocked URLs may be rare, so their combinations are counted among themselves
-first and their confidence is taken over all URLs.  Rules are looked up through an inverted index on one token each.  Everything is
-built from DataFrame functions and Spark's own FP-growth.
+into tokens, the combinations that are frequent among blocked URLs are mined by
+FP-growth, and those that imply the label with enough confidence over all URLs
+become rules of their own.  Rules are looked up through an inverted index on one
+token each.  Everything is built from DataFrame functions and Spark's own
+FP-growth.
 """
 
 from __future__ import annotations
@@ -62,103 +62,66 @@ def url_tokens() -> Column:
     return F.array_distinct(F.filter(words, lambda w: ~w.rlike("^[0-9]*$")))
 
 
-def block_rules(labelled: DataFrame, min_support: float, min_confidence: float, max_tokens: int) -> DataFrame:
-    """Token combinations that imply block, with support relative to the URLs labelled so.
+def mine_rules(
+    labelled: DataFrame, label: str = BLOCK, min_support: float = 0.002, min_confidence: float = 0.95, max_tokens: int = 3
+) -> DataFrame:
+    """Token combinations that imply ``label``: ``tokens``, ``label``, ``confidence``, ``support``, ``key``.
+
+    ``labelled`` has ``tokens`` and ``label``.  FP-growth finds the combinations
+    that are frequent among the URLs with the label, and ``min_support`` is
+    relative to those; confidence is taken over all URLs.  Tokens that always
+    occur together are mined as one, since their combinations would double with
+    each, and tokens that are rarer with the label than without it are left out.
 
-    A token that only blocked URLs have is a rule by itself, so larger
-    combinations are made of the other tokens.  Returns ``tokens``, ``label``,
-    ``confidence`` and ``support``, the latter relative to all URLs.
+    A rule is pruned if a part of it has no less confidence.  ``key`` is the
+    rule's rarest token, under which the inverted index files it.
     """
-    sets = labelled.where(F.col("label").isNotNull()).select(
-        F.array_sort("tokens").alias("tokens"), (F.col("label") == BLOCK).cast("long").alias("own")
-    )
-    sets = stored(sets.groupBy("tokens").agg(F.sum("own").alias("own"), F.count("*").alias("all")), "token-sets")
-    n_own, n_all = sets.agg(F.coalesce(F.sum("own"), F.lit(0)), F.coalesce(F.sum("all"), F.lit(0))).first()
-    least = max(1, min_support * n_own)
+    known = labelled.where(F.col("label").isNotNull())
     numbers = F.sum("own").alias("own"), F.sum("all").alias("all")
-    single = sets.select(F.explode("tokens").alias("token"), "own", "all").groupBy("token").agg(*numbers)
-    single = stored(single.where(F.col("own") >= least), "block-tokens")
-    found = single.select(F.array("token").alias("tokens"), "own", "all")
-    # Every token set is cut down to the tokens that are left to combine, the rarest first.
-    mixed = single.where(F.col("own") < F.col("all")).select("token", F.struct("all", "token").alias("ranked"))
-    rest = (
-        sets.select(F.xxhash64("tokens").alias("set"), "own", "all", F.explode("tokens").alias("token"))
-        .join(mixed, "token")
-        .groupBy("set", "own", "all")
-        .agg(F.array_sort(F.collect_list("ranked"))["token"].alias("rest"))
-        .groupBy("rest")
-        .agg(*numbers)
+    sets = known.groupBy("tokens").agg(F.count_if(F.col("label") == label).alias("own"), F.count("*").alias("all"))
+    sets = stored(sets, "token-sets")
+    n_own, n_all = sets.agg(F.coalesce(F.sum("own"), F.lit(0)), F.coalesce(F.sum("all"), F.lit(0))).first()
+    tokens = sets.select(F.explode("tokens").alias("token"), "own", "all", F.xxhash64("tokens").alias("set"))
+    tokens = tokens.groupBy("token").agg(*numbers, F.bit_xor("set").alias("sets")).where(
+        (F.col("own") >= max(1, min_support * n_own)) & (F.col("own") * n_all >= F.col("all") * n_own)
     )
-    rest = stored(rest, "mixed-tokens")
-    grown = rest.where("own > 0").select(F.array().cast("array<string>").alias("tokens"), "rest", "own")
-    for size in range(1, max_tokens + 1):
-        grown = grown.select("tokens", "rest", "own", F.posexplode("rest").alias("at", "token")).select(
-            F.array_append("tokens", F.col("token")).alias("tokens"),
-            F.slice("rest", F.col("at") + 2, F.greatest(F.size("rest"), F.lit(1))).alias("rest"),
-            "own",
-        )
-        if size > 1:
-            often = grown.groupBy("tokens").agg(F.sum("own").alias("own")).where(F.col("own") >= least)
-            often = stored(often.withColumn("token", F.col("tokens")[0]), f"block-combinations-{size}")
-            everywhere = (
-                rest.select("rest", F.col("all"), F.explode("rest").alias("token"))
-                .join(often, "token")
-                .where(F.size(F.array_except("tokens", "rest")) == 0)
-                .groupBy("tokens")
-                .agg(F.max("own").alias("own"), F.sum("all").alias("all"))
-            )
-            found = found.unionByName(everywhere)
-    confidence = F.col("own") / F.col("all")
-    return found.where(confidence >= min_confidence).select(
-        F.array_sort("tokens").alias("tokens"),
-        F.lit(BLOCK).alias("label"),
-        confidence.alias("confidence"),
-        (F.col("own") / n_all).alias("support"),
+    items = stored(tokens.groupBy("own", "all", "sets").agg(F.min("token").alias("token")), "url-items")
+    # Each of the items has the least support, so there are at most a URL's number of tokens / min_support of them.
+    mined = items.agg(F.collect_list("token").alias("mined"))
+    baskets = known.where(F.col("label") == label).crossJoin(F.broadcast(mined)).select(F.array_intersect("tokens", "mined").alias("items"))
+    if n_own:
+        frequent = FPGrowth(minSupport=max(min_support, 1 / n_own)).fit(baskets).freqItemsets
+    else:
+        frequent = baskets
+    combinations = frequent.where(F.size("items").between(1, max_tokens)).select(F.array_sort("items").alias("tokens"))
+    rarest = (
+        combinations.select("tokens", F.explode("tokens").alias("token"))
+        .join(items.select("token", "all"), "token")
+        .groupBy("tokens")
+        .agg(F.min_by("token", F.struct("all", "token")).alias("key"))
     )
-
-
-def mine_rules(
-    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.95, max_tokens: int = 3
-) -> DataFrame:
-    """Token combinations that imply a label: ``tokens``, ``label``, ``confidence``, ``support``, ``key``.
-
-    ``labelled`` has ``tokens`` and ``label``.  A rule is pruned if a part of
-    it implies the same label at no less confidence.  Support is relative to
-    all URLs, for block to those labelled so.  ``key`` is the rule's
-    rarest token, under which the inverted index files it.
-    """
-    marked = labelled.where(F.col("label").isNotNull()).select(
-        F.array_append("tokens", F.concat(F.lit("="), "label")).alias("items")
+    counted = (
+        sets.select(F.col("tokens").alias("of"), "own", "all", F.explode("tokens").alias("key"))
+        .join(stored(rarest, "url-combinations"), "key")
+        .where(F.size(F.array_except("tokens", "of")) == 0)
+        .groupBy("tokens", "key")
+        .agg(*numbers)
     )
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(marked)
-    rules = model.associationRules.where(
-        F.col("consequent")[0].startswith("=") & (F.col("consequent")[0] != "=" + BLOCK) & (F.size("antecedent") <= max_tokens)
-    ).select(
-        F.array_sort("antecedent").alias("tokens"),
-        F.substring(F.col("consequent")[0], 2, 99).alias("label"),
-        "confidence",
-        "support",
+    confidence = F.col("own") / F.col("all")
+    rules = counted.where(confidence >= min_confidence).select(
+        "tokens", F.lit(label).alias("label"), confidence.alias("confidence"), (F.col("own") / n_all).alias("support"), "key"
     )
-    rules = stored(rules.unionByName(block_rules(labelled, min_support, min_confidence, max_tokens)), "url-rules")
+    rules = stored(rules, "url-rules")
     part, whole = rules.alias("part"), rules.select("*", F.explode("tokens").alias("token")).alias("whole")
     heads = part.select("*", F.col("tokens")[0].alias("token")).alias("part")
     implied = whole.join(
         heads,
         (F.col("part.token") == F.col("whole.token"))
-        & (F.col("part.label") == F.col("whole.label"))
         & (F.size("part.tokens") < F.size("whole.tokens"))
         & (F.col("part.confidence") >= F.col("whole.confidence"))
         & (F.size(F.array_except("part.tokens", "whole.tokens")) == 0),
-    ).select(F.col("whole.tokens").alias("tokens"), F.col("whole.label").alias("label"))
-    pruned = rules.join(implied.distinct(), ["tokens", "label"], "left_anti")
-    single = labelled.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("freq"))
-    rarest = (
-        pruned.select("tokens", "label", F.explode("tokens").alias("token"))
-        .join(single, "token")
-        .groupBy("tokens", "label")
-        .agg(F.min_by("token", F.struct("freq", "token")).alias("key"))
-    )
-    return pruned.join(rarest, ["tokens", "label"])
+    ).select(F.col("whole.tokens").alias("tokens"))
+    return rules.join(implied.distinct(), "tokens", "left_anti")
 
 
 def judge_urls(
@@ -174,9 +137,8 @@ def judge_urls(
 
     The labels to learn from are the listed rules' verdicts where one fits;
     else a host with one of ``suspect_words`` is labelled block and any other
-    allow.  A URL without a listed rule gets the label of the mined rule of
-    highest confidence, then support, that it fits, and ``default`` if none
-    does.  A null URL has no tokens and gets the default.  Rows that repeat are
+    allow.  Rules are mined for the verdict that is not the ``default``; a URL
+    without a listed rule gets it if it fits one, else the default.  A null URL has no tokens and gets the default.  Rows that repeat are
     judged each.  URLs are judged once per distinct host and token set, so a
     host with many pages costs one row.
     """
@@ -185,7 +147,8 @@ def judge_urls(
     )
     suspect = F.arrays_overlap("_tokens", F.array(*[F.lit(w) for w in suspect_words]).cast("array<string>"))
     label = F.coalesce(F.col("_rule.verdict"), F.when(suspect, BLOCK).otherwise(ALLOW))
-    rules = mine_rules(parts.select(F.col("_tokens").alias("tokens"), label.alias("label")), **mining)
+    labelled = parts.select(F.col("_tokens").alias("tokens"), label.alias("label"))
+    rules = mine_rules(labelled, ALLOW if default == BLOCK else BLOCK, **mining)
     open_sets = parts.where(F.col("_rule").isNull()).select("_tokens").distinct()
     matched = (
         open_sets.select("_tokens", F.explode("_tokens").alias("key"))

@@ -58,6 +58,15 @@ def test_encoding_equals_the_tokenizer_library():
         assert len(offsets) == 0 if not text else offsets[0] == 0
 
 
+def test_every_character_splits_as_in_the_tokenizer_library():
+    ranks = jobs.tokenizer_ranks()
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codes = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{chr(c)}1" for c in codes[i : i + 512]) for i in range(0, len(codes), 512)]
+    for text, (ids, _) in zip(texts, byte_bpe.ByteBpe(ranks).encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
+
+
 def test_encoding_of_odd_rows(spark):
     rows = [(1, None, "x"), (None, "a b", "y"), (2, "a b", "y"), (2, "a b", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")

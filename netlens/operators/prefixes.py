@@ -197,15 +197,16 @@ def _merge_level(iv: DataFrame, group: Sequence[str]) -> DataFrame:
     ).select(*group, "__s.s_h", "__s.s_l", "__e.e_h", "__e.e_l")
 
 
-def merge_intervals(iv: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_intervals(iv: DataFrame, keys: Sequence[str], common_bits: int = 0) -> DataFrame:
     """Union of intervals per (keys, fam) as disjoint, non-adjacent islands.
 
     The first pass merges within 1/256th slices of the address space so a
     large group is spread over many tasks; the second joins islands that
-    cross slices.
+    cross slices.  Where all addresses of a group share their first
+    ``common_bits``, the slices are cut by the eight bits after these.
     """
-    bucket = F.when(F.col("fam") == 4, F.shiftrightunsigned(I.ukey(F.col("s_l")), 24)).otherwise(
-        F.shiftrightunsigned(I.ukey(F.col("s_h")), 56)
+    bucket = F.when(F.col("fam") == 4, F.shiftrightunsigned(I.ukey(F.col("s_l")), max(24 - common_bits, 0))).otherwise(
+        F.shiftrightunsigned(I.ukey(F.col("s_h")), max(56 - common_bits, 0))
     )
     first = _merge_level(iv.withColumn("__b", bucket), [*keys, "fam", "__b"])
     return _merge_level(first, [*keys, "fam"])
@@ -330,7 +331,7 @@ def universe_coverage(slices: DataFrame, universe_len: int, keys: Sequence[str]
         F.lit(MIN_LONG).alias("e_h"),
         I.ukey(F.col("e")).alias("e_l"),
     )
-    islands = merge_intervals(iv, [*keys, "u"]).select(
+    islands = merge_intervals(iv, [*keys, "u"], common_bits=universe_len).select(
         *keys, "u", F.struct(I.ukey(F.col("s_l")).alias("s"), I.ukey(F.col("e_l")).alias("e")).alias("__i")
     )
     merged = islands.groupBy(*keys, "u").agg(

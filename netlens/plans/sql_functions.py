@@ -91,7 +91,9 @@ TABLE_SQL = [
     """CREATE OR REPLACE TEMPORARY FUNCTION subnet(cidr STRING, target INT) RETURNS TABLE (child STRING)
 RETURN SELECT CASE WHEN v4_masklen(cidr) >= target THEN trim(cidr)
                    ELSE v4_text(v4_long(cidr) + i * (1L << (32 - target))) || '/' || target END AS child
-FROM (SELECT explode(sequence(0L, (1L << greatest(target - coalesce(TRY_CAST(split(trim(cidr), '/')[1] AS INT), 32), 0)) - 1)) AS i)
+FROM (SELECT explode(sequence(block << 12, least((block + 1) << 12, n) - 1)) AS i
+      FROM (SELECT explode(sequence(0L, (n - 1) >> 12)) AS block, n
+            FROM (SELECT 1L << greatest(target - coalesce(TRY_CAST(split(trim(cidr), '/')[1] AS INT), 32), 0) AS n)))
 WHERE is_v4_prefix(cidr)""",
 ]
 

@@ -1,4 +1,4 @@
-"""Structured Streaming rollups of the flow stream.
+"""Structured Streaming rollups and host sessions of the flow stream.
 
 The rollups use an event-time watermark on ``time`` with a one-hour delay:
 Spark drops a row whose time is below the watermark (the largest time of
@@ -28,6 +28,9 @@ from netlens.operators import rollups
 DELAY = "1 hour"
 SLICE = "5 minutes"
 HOURLY_COLUMNS = ["site_id", "ip", "time", "bsc", "bcs", "hit", "flows"]
+# Spark closes a session that ends at the watermark itself; the millisecond keeps it open for a flow just in time.
+SESSION_DELAY = "48 hours 1 millisecond"
+SESSION_COLUMNS = ["site_id", "ip", "started", "ended", "flows", "bytes"]
 
 
 def sum_slices(stream: DataFrame, keys: Sequence[str], sums: Sequence[Column], delay: str = DELAY) -> DataFrame:
@@ -81,6 +84,20 @@ def hourly_app_shares(stream: DataFrame, delay: str = DELAY) -> DataFrame:
     )
 
 
+def host_sessions(stream: DataFrame, gap: str = "30 minutes", delay: str = SESSION_DELAY) -> DataFrame:
+    """Each host's sessions of activity: flows of a site and host with at most ``gap`` between one and the next.
+
+    A delayed flow goes to the session of its own time and may join two
+    sessions.  A session is emitted once no flow within ``delay`` can reach it
+    any more, however the stream is cut into batches; the state holds open
+    sessions, not flows.  ``bytes`` adds up flows that have both byte counts.
+    """
+    sums = [F.min("time").alias("started"), F.max("time").alias("ended"), F.count(F.lit(1)).alias("flows")]
+    sums.append(F.sum(rollups.both_bytes()).alias("bytes"))
+    sessions = stream.withWatermark("time", delay).groupBy(F.session_window("time", gap), "site_id", "ip").agg(*sums)
+    return sessions.select(*SESSION_COLUMNS)
+
+
 def _append_to(rows: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Append closed windows to a Parquet folder; runs until the input available now is done.
 
@@ -107,6 +124,22 @@ def start_app_share_rollup(stream: DataFrame, out_path: str, checkpoint: str, de
     return _append_to(hourly_app_shares(stream, delay), out_path, checkpoint)
 
 
+def start_host_sessions(stream: DataFrame, out_path: str, checkpoint: str, delay: str = SESSION_DELAY) -> StreamingQuery:
+    """Append each closed session once.
+
+    Every task merges its own flows into sessions before the shuffle, so a very
+    busy host sends a few sessions per task, not its flows.
+    """
+    conf = stream.sparkSession.conf
+    merge = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = conf.get(merge)
+    conf.set(merge, "true")
+    try:
+        return _append_to(host_sessions(stream, delay=delay), out_path, checkpoint)
+    finally:
+        conf.set(merge, before)
+
+
 def tagged_daily(stream: DataFrame, routes: Sequence[tuple[str, str]] = rollups.TAG_ROUTES, delay: str = DELAY) -> DataFrame:
     """Daily tagged sums per route from one read of the stream."""
     keys = ["route", "action_id", "ip", "domain_name", "l7_proto", "app_id", "l4_proto_id", "port"]

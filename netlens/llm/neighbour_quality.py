@@ -25,6 +25,7 @@ KINDS = 40
 REPEAT_LAGS = (1, 2)
 TERMS = KINDS**3 + len(REPEAT_LAGS)
 MIN_TEXTS = 5
+MAX_TERMS = 4096
 BLOCK_ROWS = 512
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -92,12 +93,17 @@ def _project(model: NeighbourModel, texts: Sequence[str]) -> np.ndarray:
 
 
 def fit_neighbours(texts: Sequence[str], labels: Sequence[int], size: int = 48) -> NeighbourModel:
-    """Latent vectors of the labelled texts; terms found in fewer than ``MIN_TEXTS`` of them are left out."""
+    """Latent vectors of the labelled texts.
+
+    Terms are those found in the most texts, ``MAX_TERMS`` of them at most and each in
+    ``MIN_TEXTS`` or more, which bounds the matrices here and in every task.
+    """
     found = np.zeros(TERMS, np.int64)
     for text in texts:
         found[np.unique(_trigrams(_classes(join_texts([text]).codes)))] += 1
     found[KINDS**3 :] = len(texts)
-    kept = np.flatnonzero(found >= MIN_TEXTS)
+    common = np.argsort(-found, kind="stable")[:MAX_TERMS]
+    kept = np.sort(common[found[common] >= MIN_TEXTS])
     column = np.full(TERMS, -1, np.int64)
     column[kept] = np.arange(len(kept))
     weight = np.log((1 + len(texts)) / (1 + found[kept])) + 1

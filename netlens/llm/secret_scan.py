@@ -1,13 +1,18 @@
-"""Credentials in documents: known forms, and strings that pass for random.
+"""Credentials in documents: known forms, and strings that only chance explains.
 
 Long runs of letters, digits and a few marks are candidates.  The smallest
 encoding that holds a candidate (hexadecimal, base 32, base 36, base 62 or base
-64, the first three in either case) sets its alphabet, and three tests ask whether its characters could be drawn evenly
-and independently from it: chi-squared uniformity, runs about the middle of the
-alphabet, and serial correlation.  Their joint p-values are ranked over the
-whole corpus, apart for each length class, and candidates that the ranking
-dismisses as written by hand, at a bounded rate of false discoveries, are left
-out.  What remains looks random and is reported.
+64, the first three in either case) sets its alphabet, and three tests ask
+whether its characters could be drawn evenly and independently from it:
+chi-squared uniformity, runs about the middle of the alphabet, and serial
+correlation.
+
+Names and paths with a number in them are often too short for these tests to
+tell from keys.  So each candidate that passes is also held against written
+text: how often one character follows another in the whole corpus gives its
+chance of having been written, and the ratio of that to its chance as a random
+string is a p-value.  These are ranked over the corpus, apart for each length
+class, and as many are reported as keep the share of false reports bounded.
 """
 
 from __future__ import annotations
@@ -41,6 +46,9 @@ ENCODINGS = (
     *(BASE_62, BASE_62 + "+/", BASE_62 + "-_"),
 )
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX, MIN_RANDOM = 6, 20, 24, 20
+RANDOM_CHARS = BASE_62 + "+/-_"
+CLASSES = len(RANDOM_CHARS) + 1
+LEAST_CHANCE = 1e-3
 BINS = 400
 BINS_PER_DECADE = 20
 
@@ -57,14 +65,16 @@ def _upper_tail(statistic: float, freedom: int) -> float:
     return 0.5 * math.erfc(((statistic / freedom) ** (1 / 3) - (1 - spread)) / math.sqrt(2 * spread))
 
 
-def randomness(token: str) -> float | None:
-    """Joint p-value of the three tests, low if the token isn't random; None if it is in no encoding.
-
-    Tokens without both letters and digits are words or numbers, not encodings.
-    """
-    if token.isalpha() or not any(c.isalpha() for c in token) or not any(c.isdigit() for c in token):
+def encoding(token: str) -> str | None:
+    """The smallest alphabet that holds a token of both letters and digits; words and numbers are in none."""
+    if not any(c.isalpha() for c in token) or not any(c.isdigit() for c in token):
         return None
-    alphabet = next((a for a in ENCODINGS if set(token) <= set(a)), None)
+    return next((a for a in ENCODINGS if set(token) <= set(a)), None)
+
+
+def randomness(token: str) -> float | None:
+    """Joint p-value of the three tests, low if the token isn't random; None if it is in no encoding."""
+    alphabet = encoding(token)
     if alphabet is None:
         return None
     size, n = len(alphabet), len(token)
@@ -85,6 +95,39 @@ def randomness(token: str) -> float | None:
     return math.exp(-joint) * (1 + joint + joint**2 / 2)
 
 
+def _char_classes(codes: np.ndarray) -> np.ndarray:
+    """Place of each character in ``RANDOM_CHARS``; all others share the last class."""
+    table = np.full(129, CLASSES - 1, np.int64)
+    table[[ord(c) for c in RANDOM_CHARS]] = np.arange(CLASSES - 1)
+    return table[np.minimum(codes, 128)]
+
+
+def count_pairs(texts: list[str]) -> np.ndarray:
+    """How often a character of one class follows one of another, as a square table."""
+    counts = np.zeros(CLASSES**2, np.int64)
+    for first, last in text_chunks(texts):
+        kinds = _char_classes(join_texts(texts[first:last]).codes)
+        counts += np.bincount(kinds[:-1] * CLASSES + kinds[1:], minlength=CLASSES**2)
+    return counts.reshape(CLASSES, CLASSES)
+
+
+def written_costs(pairs: np.ndarray) -> np.ndarray:
+    """Negative logarithm of the chance of each next character in written text; no pair is impossible."""
+    return -np.log((pairs + 0.5) / (pairs.sum(axis=1, keepdims=True) + 0.5 * CLASSES))
+
+
+def decades_beyond_writing(token: str, costs: np.ndarray) -> float:
+    """Negative decimal logarithm of a p-value for "this was written".
+
+    Written strings reach a ratio of random to written chance of r at most once
+    in r times, so one over the ratio is a p-value.
+    """
+    kinds = _char_classes(np.array([ord(c) for c in token]))
+    before = np.concatenate(([CLASSES - 1], kinds[:-1]))
+    ratio = float(costs[before, kinds].sum()) - len(token) * math.log(len(encoding(token) or RANDOM_CHARS))
+    return max(ratio / math.log(10), 0.0)
+
+
 def _runs(codes: np.ndarray, chars: str, least: int) -> list[tuple[int, int]]:
     """Maximal runs of the given characters, of ``least`` or more."""
     member = np.zeros(129, bool)
@@ -107,8 +150,11 @@ def _known_spans(text: str) -> list[Span]:
     return found
 
 
-def scan_texts(texts: list[str]) -> Iterator[tuple[list[Span], list[tuple[int, int, int, int]]]]:
-    """For each text its known spans, and random candidates as start, end, length class and bin of the p-value."""
+def scan_texts(texts: list[str], costs: np.ndarray) -> Iterator[tuple[list[Span], list[tuple[int, int, int, int]]]]:
+    """For each text its known spans, and random candidates as start, end, length class and bin of the p-value.
+
+    Candidates that the tests of randomness turn down get bin 0, a p-value of 1.
+    """
     for first, last in text_chunks(texts):
         joined = join_texts(texts[first:last])
         known = [_known_spans(t) for t in texts[first:last]]
@@ -117,21 +163,22 @@ def scan_texts(texts: list[str]) -> Iterator[tuple[list[Span], list[tuple[int, i
             own = int(np.searchsorted(joined.starts, start, "right")) - 1
             shift = int(joined.starts[own])
             known[own].append(Span(start - shift, 2, end - shift))
-        for start, end in _runs(joined.codes, BASE_62 + "+/-_", MIN_RANDOM):
-            chance = randomness(joined.text[start:end])
+        for start, end in _runs(joined.codes, RANDOM_CHARS, MIN_RANDOM):
+            token = joined.text[start:end]
+            chance = randomness(token)
             own = int(np.searchsorted(joined.starts, start, "right")) - 1
             begin, stop = start - int(joined.starts[own]), end - int(joined.starts[own])
             if chance is not None and not any(s.start < stop and begin < s.end for s in known[own]):
-                score = min(BINS - 1, int(-BINS_PER_DECADE * math.log10(max(chance, 1e-300))))
+                score = min(BINS - 1, int(BINS_PER_DECADE * decades_beyond_writing(token, costs))) if chance >= LEAST_CHANCE else 0
                 candidates[own].append((begin, stop, int(math.log2(end - start)), score))
         yield from zip((sorted(spans) for spans in known), candidates, strict=True)
 
 
-def dismissal_bins(counts: Iterable[tuple[int, int, int]], false_rate: float) -> dict[int, int]:
-    """Per length class the lowest bin whose candidates are dismissed as not random.
+def report_bins(counts: Iterable[tuple[int, int, int]], false_rate: float) -> dict[int, int]:
+    """Per length class the lowest bin whose candidates are reported.
 
     ``counts`` holds length class, bin and number of candidates.  Bins stand
-    for falling p-values; a class dismisses the most candidates for which the
+    for falling p-values; a class reports the most candidates for which the
     largest p-value stays below ``false_rate`` times their share of all.
     """
     table: dict[int, np.ndarray] = {}
@@ -160,12 +207,25 @@ def find_secrets(
     in order of start, joined by commas; offsets are code points, end
     exclusive.  A random string that overlaps a known span is not added.  A
     null text counts as empty and has no spans; repeated rows are scanned each.
+    ``false_rate`` bounds the expected share of written strings among the random
+    ones reported.
     """
 
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = sum((count_pairs(as_texts(batch["text"])) for batch in batches), np.zeros((CLASSES, CLASSES), np.int64))
+        seen = np.flatnonzero(pairs)
+        yield pd.DataFrame({"pair": seen, "n": pairs.ravel()[seen]})
+
+    counted = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "pair int, n bigint").groupBy("pair").agg(F.sum("n"))
+    pairs = np.zeros(CLASSES**2)
+    for pair, number in counted.collect():  # at most CLASSES squared rows
+        pairs[pair] = number
+    costs = written_costs(pairs.reshape(CLASSES, CLASSES))
+
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for known, candidates in scan_texts(as_texts(batch["text"])):
+            for known, candidates in scan_texts(as_texts(batch["text"]), costs):
                 counts = [sum(s.rank == k for s in known) for k in range(3)]
                 found = [{"start": a, "end": b, "size": n, "score": p} for a, b, n, p in candidates]
                 rows.append((*counts, _digest(known), [s._asdict() for s in known], found))
@@ -183,10 +243,10 @@ def find_secrets(
     )
     scanned = stored(scanned, "secret-candidates")
     counts = scanned.select(F.explode("candidates").alias("c")).groupBy("c.size", "c.score").count()
-    bins = dismissal_bins([tuple(r) for r in counts.collect()], false_rate)  # at most length classes x BINS rows
+    bins = report_bins([tuple(r) for r in counts.collect()], false_rate)  # at most length classes x BINS rows
     limits = F.create_map(*[F.lit(x) for pair in [(-1, BINS), *bins.items()] for x in pair])
     random = F.transform(
-        F.filter("candidates", lambda c: c["score"] < limits[c["size"]]),
+        F.filter("candidates", lambda c: c["score"] >= limits[c["size"]]),
         lambda c: F.struct(c["start"], F.lit(3).alias("rank"), c["end"]),
     )
     spans = F.array_sort(F.concat("known", random))

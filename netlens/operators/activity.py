@@ -1,4 +1,4 @@
-"""How many hosts an application reaches, and which hosts call on a timer."""
+"""How many hosts an application reaches, which hosts call on a timer, and hosts' sessions of activity."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from netlens.operators.rollups import non_empty_domain
 
 # A summary takes at most 2 ** SKETCH_BITS bytes; its usual error is about 1%.
 SKETCH_BITS = 13
+SESSION_COLUMNS = ["site_id", "ip", "started", "ended", "flows", "bytes"]
 
 
 def hourly_reach(flows: DataFrame) -> DataFrame:
@@ -47,3 +48,20 @@ def regular_callers(flows: DataFrame, least_gaps: int = 10, tolerance: int = 10)
     return pairs.where(F.col("n") >= least_gaps).select(
         "ip", "domain_name", (F.col("n") + 1).alias("calls"), "median_gap", (near / F.col("n")).alias("regular_share")
     )
+
+
+def merge_sessions(sessions: DataFrame, gap: str) -> DataFrame:
+    """Join the sessions of a site and host that have at most ``gap`` between them; a single flow is a session too.
+
+    Sessions that start within the same slot as long as ``gap`` always belong
+    together.  They are added up first, within each task, so a very busy host
+    leaves one row per slot for the ordered step.
+    """
+    keys, wait = ["site_id", "ip"], F.expr(f"INTERVAL '{gap}'")
+    sums = [F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("flows").alias("flows"), F.sum("bytes").alias("bytes")]
+    slots = sessions.groupBy(*keys, F.window("started", gap).alias("__slot")).agg(*sums)
+    order = Window.partitionBy(*keys).orderBy("started")
+    before = F.max("ended").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = slots.withColumn("__opens", F.when(F.col("started") <= before + wait, 0).otherwise(1))
+    numbered = opens.withColumn("__n", F.sum("__opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "__n").agg(*sums).select(*SESSION_COLUMNS)

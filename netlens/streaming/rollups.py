@@ -1,151 +1,124 @@
 """Structured Streaming rollups and host sessions of the flow stream.
 
-The rollups use an event-time watermark on ``time`` with a one-hour delay:
-Spark drops a row whose time is below the watermark (the largest time of
-earlier micro-batches minus the delay) and emits a window once the watermark
-passes its end, so each closed hour or day is written exactly once in append
-mode.  Progress and aggregation state live in the checkpoint folder; a query
+A flow is late if its time is more than a delay before the largest time
+received before it.  Late flows are dropped; an hour, day or session is
+written once no flow in time can reach it any more, so each is written exactly
+once.  Lateness follows the order of arrival inside a micro-batch too, to the
+second, so batches may be as long as suits the load and give the same rows.
+
+What is still open after a batch is kept under ``open/<batch id>`` in the
+checkpoint folder, and the next batch adds to it.  A batch that is run again
+after a failure starts from the same open rows and replaces its own output, so a query
 stopped and started again on the same checkpoint resumes where it left off.
-
-Flows are summed into slices of five minutes before the hours and days, which
-bounds the state by the hosts, not the flows.  Late rows are judged by slice and
-against the watermark of the batch before the previous one, so with batches of
-at most 55 minutes of arrivals a row more than three hours late is always
-dropped and a row less than one hour late is always kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from netlens.functions.timefuncs import bucket_key
-from netlens.operators import rollups
+from netlens.functions.timefuncs import bucket_key, bucket_start
+from netlens.operators import activity, rollups
 
 DELAY = "1 hour"
-SLICE = "5 minutes"
 HOURLY_COLUMNS = ["site_id", "ip", "time", "bsc", "bcs", "hit", "flows"]
-# Spark closes a session that ends at the watermark itself; the millisecond keeps it open for a flow just in time.
-SESSION_DELAY = "48 hours 1 millisecond"
-SESSION_COLUMNS = ["site_id", "ip", "started", "ended", "flows", "bytes"]
-
+SESSION_DELAY = "48 hours"
+SESSION_GAP = "30 minutes"
+SESSION_COLUMNS = activity.SESSION_COLUMNS
 
-def sum_slices(stream: DataFrame, keys: Sequence[str], sums: Sequence[Column], delay: str = DELAY) -> DataFrame:
-    """Sums by ``keys`` and slices of a few minutes, with ``time`` inside the slice.
 
-    A windowed aggregate drops a row only once its whole window has closed, so
-    a row late by most of an hour or a day would still count there.  Summing
-    into short slices first applies the watermark almost row by row, and the
-    state holds one entry per key and open slice, however many flows there are.
-    """
-    sliced = stream.withWatermark("time", delay).groupBy(F.window("time", SLICE).alias("__slice"), *keys).agg(*sums)
-    return sliced.withColumn("time", F.window_time("__slice")).drop("__slice")
+def _interval(text: str) -> Column:
+    return F.expr(f"INTERVAL '{text}'")
 
 
-def sum_again(slices: DataFrame, length: str, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    """Add up sums of shorter windows into windows of ``length``; ``time`` stays the column that says when."""
-    added = slices.groupBy(F.window("time", length).alias("__w"), *keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
-    return added.withColumn("time", F.window_time("__w"))
+def _instant(time: Column) -> Column:
+    return F.unix_micros(time)
 
 
-def hourly_host_totals(stream: DataFrame, delay: str = DELAY) -> DataFrame:
+def hourly_host_totals(flows: DataFrame) -> DataFrame:
     """Hourly sums of bytes and hits and the flow count per site and host."""
     sums = [*[F.sum(c).alias(c) for c in ("bsc", "bcs", "hit")], F.count(F.lit(1)).alias("flows")]
-    hourly = sum_again(sum_slices(stream, ["site_id", "ip"], sums, delay), "1 hour", ["site_id", "ip"], ["bsc", "bcs", "hit", "flows"])
-    return hourly.withColumn("time", F.col("__w.start")).select(*HOURLY_COLUMNS)
+    return rollups.rollup_time(flows, ["site_id", "ip"], sums, "hour").select(*HOURLY_COLUMNS)
 
 
-def hourly_app_shares(stream: DataFrame, delay: str = DELAY) -> DataFrame:
-    """Each application's hourly sums per site and host, and its share of the host's bytes and hits.
+def drop_late(batch: DataFrame, newest: int | None, delay: str = DELAY) -> DataFrame:
+    """The flows of a batch that arrived at most ``delay`` after a flow of a later time.
 
-    The host's hour is a third window over the applications' sums.  It closes
-    together with them and lists them beside their total; a host has few
-    applications an hour, so the lists stay short.  If application or action is
-    NULL, both are.
+    ``newest`` is the largest time of all earlier batches, in microseconds.
+    Within the batch, arrivals are reduced to one row per second, so the
+    running maximum goes over the seconds that the batch spans, not its flows.
     """
-    known = F.col("app_id").isNotNull() & F.col("action_id").isNotNull()
-    rows = stream.withColumns({c: F.when(known, F.col(c)) for c in ("app_id", "action_id")}).withColumn("__both", rollups.both_bytes())
-    keys, sums = ["site_id", "ip", "app_id", "action_id"], [*rollups.COUNTERS, "__both"]
-    apps = sum_again(sum_slices(rows, keys, [F.sum(c).alias(c) for c in sums], delay), "1 hour", keys, sums)
-    hosts = apps.groupBy(F.window("time", "1 hour").alias("__w"), "site_id", "ip").agg(
-        F.sum("__both").alias("__bytes"),
-        F.sum("hit").alias("__hits"),
-        F.collect_list(F.struct("app_id", "action_id", *rollups.COUNTERS)).alias("__apps"),
-    )
-    share = lambda part, total: F.try_divide(100.0 * part, F.nullif(F.col(total), F.lit(0)).cast("double"))
-    own_bytes = F.coalesce("bsc", F.lit(0)) + F.coalesce("bcs", F.lit(0))
-    return (
-        hosts.select("site_id", "ip", F.col("__w.start").alias("time"), "__bytes", "__hits", F.inline("__apps"))
-        .withColumns({"tbpercent": share(own_bytes, "__bytes"), "thpercent": share(F.col("hit"), "__hits")})
-        .select(*rollups.APP_SHARE_COLUMNS)
-    )
-
-
-def host_sessions(stream: DataFrame, gap: str = "30 minutes", delay: str = SESSION_DELAY) -> DataFrame:
-    """Each host's sessions of activity: flows of a site and host with at most ``gap`` between one and the next.
+    seconds = batch.groupBy(bucket_start("received_at", "second").alias("__second")).agg(F.max("time").alias("__newest"))
+    earlier = Window.orderBy("__second").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest(F.max("__newest").over(earlier), F.timestamp_micros(F.lit(newest).cast("bigint")))
+    marks = seconds.select("__second", (before - _interval(delay)).alias("__oldest"))
+    in_time = F.col("__oldest").isNull() | (F.col("time") >= F.col("__oldest"))
+    joined = batch.withColumn("__second", bucket_start("received_at", "second")).join(F.broadcast(marks), "__second")
+    return joined.filter(in_time).select(*batch.columns)
 
-    A delayed flow goes to the session of its own time and may join two
-    sessions.  A session is emitted once no flow within ``delay`` can reach it
-    any more, however the stream is cut into batches; the state holds open
-    sessions, not flows.  ``bytes`` adds up flows that have both byte counts.
-    """
-    sums = [F.min("time").alias("started"), F.max("time").alias("ended"), F.count(F.lit(1)).alias("flows")]
-    sums.append(F.sum(rollups.both_bytes()).alias("bytes"))
-    sessions = stream.withWatermark("time", delay).groupBy(F.session_window("time", gap), "site_id", "ip").agg(*sums)
-    return sessions.select(*SESSION_COLUMNS)
+
+def _delete(df: DataFrame, path: str) -> None:
+    jvm = df.sparkSession.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def _append_to(rows: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Append closed windows to a Parquet folder; runs until the input available now is done.
+def _in_batches(stream: DataFrame, checkpoint: str, advance: Callable[[DataFrame, DataFrame | None, str, int], None]) -> StreamingQuery:
+    """Run ``advance(batch, open rows, path for the rows left open, batch id)`` until the input available now is done.
 
-    The file sink commits each batch through its own log, so a batch re-run
-    after a failure does not write its rows twice.
+    Open rows of the batch before the last are of no use to a restart and are
+    deleted, if this run wrote them.
     """
-    return (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    written: dict[int, str] = {}
 
+    def step(batch: DataFrame, batch_id: int) -> None:
+        left = batch.sparkSession.read.parquet(f"{checkpoint}/open/{batch_id - 1}") if batch_id else None
+        path = f"{checkpoint}/open/{batch_id}"
+        advance(batch, left, path, batch_id)
+        written[batch_id] = path
+        if batch_id - 2 in written:
+            _delete(batch, written.pop(batch_id - 2))
 
-def start_hourly_rollup(stream: DataFrame, out_path: str, checkpoint: str, delay: str = DELAY) -> StreamingQuery:
-    """Append each closed hour's host totals once."""
-    return _append_to(hourly_host_totals(stream, delay), out_path, checkpoint)
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step).trigger(availableNow=True).start()
 
 
-def start_app_share_rollup(stream: DataFrame, out_path: str, checkpoint: str, delay: str = DELAY) -> StreamingQuery:
-    """Append each closed hour's application shares once."""
-    return _append_to(hourly_app_shares(stream, delay), out_path, checkpoint)
+def _close_buckets(
+    stream: DataFrame, checkpoint: str, resolution: str, delay: str, write: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Hand the flows in time of each closed hour or day to ``write``, all flows of a bucket at once."""
 
+    def advance(batch: DataFrame, left: DataFrame | None, path: str, batch_id: int) -> None:
+        # The newest flow's own bucket is always open, so the open rows hold the largest time so far.
+        newest = left.agg(_instant(F.max("time"))).first()[0] if left else None
+        end = F.greatest(F.max("time"), F.timestamp_micros(F.lit(newest).cast("bigint")))
+        closed = batch.agg(_instant(bucket_start(end - _interval(delay), resolution))).first()[0]
+        rows = drop_late(batch, newest, delay)
+        rows = left.unionByName(rows) if left else rows
+        is_open = F.col("time") >= F.timestamp_micros(F.lit(closed).cast("bigint"))
+        write(rows.filter(~is_open), batch_id)
+        rows.filter(is_open).write.mode("overwrite").parquet(path)
 
-def start_host_sessions(stream: DataFrame, out_path: str, checkpoint: str, delay: str = SESSION_DELAY) -> StreamingQuery:
-    """Append each closed session once.
+    return _in_batches(stream, checkpoint, advance)
 
-    Every task merges its own flows into sessions before the shuffle, so a very
-    busy host sends a few sessions per task, not its flows.
-    """
-    conf = stream.sparkSession.conf
-    merge = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-    before = conf.get(merge)
-    conf.set(merge, "true")
-    try:
-        return _append_to(host_sessions(stream, delay=delay), out_path, checkpoint)
-    finally:
-        conf.set(merge, before)
 
+def _append_to(out_path: str, rollup: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Write each batch's rows to a folder of its own, which a repeated batch replaces."""
+    return lambda flows, batch_id: rollup(flows).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
-def tagged_daily(stream: DataFrame, routes: Sequence[tuple[str, str]] = rollups.TAG_ROUTES, delay: str = DELAY) -> DataFrame:
-    """Daily tagged sums per route from one read of the stream."""
-    keys = ["route", "action_id", "ip", "domain_name", "l7_proto", "app_id", "l4_proto_id", "port"]
-    slices = sum_slices(rollups.tag_routes(stream, routes), keys, rollups.sum_counters(), delay)
-    daily = sum_again(slices, "1 day", keys, rollups.COUNTERS)
-    return daily.withColumn("time", F.col("__w.start")).drop("__w")
+
+def start_hourly_rollup(stream: DataFrame, out_path: str, checkpoint: str, delay: str = DELAY) -> StreamingQuery:
+    """Append each closed hour's host totals once."""
+    flows = stream.select("time", "received_at", "site_id", "ip", "bsc", "bcs", "hit")
+    return _close_buckets(flows, checkpoint, "hour", delay, _append_to(out_path, hourly_host_totals))
+
+
+def start_app_share_rollup(stream: DataFrame, out_path: str, checkpoint: str, delay: str = DELAY) -> StreamingQuery:
+    """Append once each closed hour's application sums per site and host, with their shares of the host's bytes and hits."""
+    flows = stream.select("time", "received_at", "site_id", "ip", "app_id", "action_id", *rollups.COUNTERS)
+    return _close_buckets(flows, checkpoint, "hour", delay, _append_to(out_path, rollups.rollup_app_share))
 
 
 def start_tagged_fanout(
@@ -158,9 +131,10 @@ def start_tagged_fanout(
     files instead of adding a second copy.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(flows: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("day", bucket_key(F.col("time"), "day"))
+            rollups.rollup_tagged_daily(flows, routes)
+            .withColumn("day", bucket_key(F.col("time"), "day"))
             .withColumn("batch", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -168,16 +142,44 @@ def start_tagged_fanout(
             .parquet(out_root)
         )
 
-    return (
-        tagged_daily(stream, routes, delay)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _close_buckets(stream.drop("site_id"), checkpoint, "day", delay, write)
 
 
 def read_tagged(spark, out_root: str) -> DataFrame:
     """The routes' rows as one table (route, then the rollup columns)."""
     return spark.read.parquet(out_root).select(*rollups.TAGGED_COLUMNS)
+
+
+def start_host_sessions(
+    stream: DataFrame, out_path: str, checkpoint: str, delay: str = SESSION_DELAY, gap: str = SESSION_GAP
+) -> StreamingQuery:
+    """Append each host's sessions of activity once: flows of a site and host with at most ``gap`` between one and the next.
+
+    A delayed flow goes to the session of its own time and may join two
+    sessions.  A session is written once no flow within ``delay`` can reach it
+    any more; until then sessions are kept, not flows.  ``bytes`` adds up flows
+    that have both byte counts.
+    """
+
+    def advance(batch: DataFrame, left: DataFrame | None, path: str, batch_id: int) -> None:
+        flows = batch.select(
+            "site_id", "ip", F.col("time").alias("started"), F.col("time").alias("ended"), F.lit(1).cast("bigint").alias("flows"),
+            rollups.both_bytes().alias("bytes"),
+        )
+        if left:
+            # Sessions that the last batch closed are in its file too, which was their source.
+            oldest, closed = _session_limits(left, delay, gap)
+            flows = left.filter(F.col("ended") >= closed).unionByName(flows.filter(F.col("started") >= oldest))
+        activity.merge_sessions(flows, gap).write.mode("overwrite").parquet(path)
+        merged = batch.sparkSession.read.parquet(path)
+        _, closed = _session_limits(merged, delay, gap)
+        merged.filter(F.col("ended") < closed).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    return _in_batches(stream, checkpoint, advance)
+
+
+def _session_limits(sessions: DataFrame, delay: str, gap: str) -> tuple[Column, Column]:
+    """The oldest time at which a flow still counts, and the time before which ended sessions are closed."""
+    oldest = F.max("ended") - _interval(delay)
+    limits = sessions.agg(_instant(oldest), _instant(oldest - _interval(gap))).first()
+    return tuple(F.timestamp_micros(F.lit(v).cast("bigint")) for v in limits)

@@ -38,3 +38,8 @@ HOURS = [[(10, 10), (200, 201), (15, 202), (150, 203)], [(7 * HOUR, 7 * HOUR + 1
 def test_app_shares_drop_flows_late_within_a_long_batch(spark, tmp_path):
     rows = _rows(spark, tmp_path, S.start_app_share_rollup, HOURS, HOUR)
     assert sorted(tuple(r) for r in rows.select("place", "hit", "thpercent").collect()) == [(0, 1, 100.0), (2, 1, 100.0), (3, 1, 100.0)]
+
+
+def test_hourly_totals_drop_flows_late_within_a_long_batch(spark, tmp_path):
+    rows = _rows(spark, tmp_path, S.start_hourly_rollup, HOURS, HOUR)
+    assert sorted(tuple(r) for r in rows.select("place", "flows").collect()) == [(0, 1), (2, 1), (3, 1)]

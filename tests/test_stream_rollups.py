@@ -43,3 +43,12 @@ def test_app_shares_drop_flows_late_within_a_long_batch(spark, tmp_path):
 def test_hourly_totals_drop_flows_late_within_a_long_batch(spark, tmp_path):
     rows = _rows(spark, tmp_path, S.start_hourly_rollup, HOURS, HOUR)
     assert sorted(tuple(r) for r in rows.select("place", "flows").collect()) == [(0, 1), (2, 1), (3, 1)]
+
+
+def test_tagged_days_drop_flows_late_within_a_long_batch(spark, tmp_path):
+    day = 24 * HOUR
+    files = [[(10, 10), (day + 200, day + 201), (20, day + 202)], [(2 * day + 100, 2 * day + 101)]]
+    rows = _rows(spark, tmp_path, S.start_tagged_fanout, files, day)
+    assert sorted(tuple(r) for r in rows.select("route", "place", "hit").collect()) == [
+        ("tag_28101m", 0, 1), ("tag_28101m", 1, 1), ("tag_all", 0, 1), ("tag_all", 1, 1)
+    ]

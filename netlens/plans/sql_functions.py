@@ -153,6 +153,9 @@ _APART = "aggregate(zip_with(p.features, s.features, (x, y) -> (x - y) * (x - y)
 # Distances are cut into cells of twice the band's width.  After an empty cell a
 # new class starts in any case, so only runs of filled cells are walked in order.
 # Runs and classes are numbered over the whole table by counts per block of cells.
+# A run's classes are listed in short parts, since appending to an array copies it.
+_CLASSES = "array<struct<d:double,n:int>>"
+_OPENS = "a.start IS NULL OR x > a.start + step"
 DISTANCE_BANDS_SQL = f"""CREATE OR REPLACE TEMPORARY FUNCTION distance_bands(seed STRING)
 RETURNS TABLE (ips STRING, distances DOUBLE, class INT)
 RETURN
@@ -176,10 +179,15 @@ runs AS (
   FROM cells JOIN cells_before b ON cell div 4096 = b.block),
 listed AS (SELECT run, min(cell) div 4096 AS block, min(step) AS step, array_sort(collect_list(d)) AS ds FROM runs GROUP BY run),
 walked AS (
-  SELECT run, block, aggregate(ds, CAST(struct(NULL, 0, array()) AS struct<start:double,n:int,classes:array<struct<d:double,n:int>>>),
-    (a, x) -> CASE WHEN a.start IS NULL OR x > a.start + step
-      THEN struct(x AS start, a.n + 1 AS n, array_append(a.classes, struct(x AS d, a.n + 1 AS n)) AS classes)
-      ELSE struct(a.start AS start, a.n AS n, array_append(a.classes, struct(x AS d, a.n AS n)) AS classes) END) AS w
+  SELECT run, block, aggregate(ds,
+    CAST(struct(NULL, 0, array(), array()) AS struct<start:double,n:int,part:{_CLASSES},parts:array<{_CLASSES}>>),
+    (a, x) -> struct(
+      CASE WHEN {_OPENS} THEN x ELSE a.start END AS start,
+      CASE WHEN {_OPENS} THEN a.n + 1 ELSE a.n END AS n,
+      array_append(CASE WHEN size(a.part) < 1024 THEN a.part ELSE CAST(array() AS {_CLASSES}) END,
+                   struct(x AS d, CASE WHEN {_OPENS} THEN a.n + 1 ELSE a.n END AS n)) AS part,
+      CASE WHEN size(a.part) < 1024 THEN a.parts ELSE array_append(a.parts, a.part) END AS parts),
+    a -> struct(a.n AS n, flatten(array_append(a.parts, a.part)) AS classes)) AS w
   FROM listed),
 class_counts AS (SELECT block, sum(w.n) AS n FROM walked GROUP BY block),
 classes_before AS (SELECT block, coalesce(sum(n) OVER (ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0L) AS n FROM class_counts),

@@ -44,20 +44,26 @@ def hourly_host_totals(flows: DataFrame) -> DataFrame:
     return rollups.rollup_time(flows, ["site_id", "ip"], sums, "hour").select(*HOURLY_COLUMNS)
 
 
-def drop_late(batch: DataFrame, newest: int | None, delay: str = DELAY) -> DataFrame:
-    """The flows of a batch that arrived at most ``delay`` after a flow of a later time.
+def _arrivals(batch: DataFrame, newest: int | None, delay: str) -> DataFrame:
+    """Per second of arrival, the largest time received up to its end and the oldest time that was not late in it.
 
     ``newest`` is the largest time of all earlier batches, in microseconds.
-    Within the batch, arrivals are reduced to one row per second, so the
-    running maximum goes over the seconds that the batch spans, not its flows.
+    Arrivals are reduced to one row per second first, so the running maximum
+    goes over the seconds that the batch spans, not its flows.
     """
     seconds = batch.groupBy(bucket_start("received_at", "second").alias("__second")).agg(F.max("time").alias("__newest"))
-    earlier = Window.orderBy("__second").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.greatest(F.max("__newest").over(earlier), F.timestamp_micros(F.lit(newest).cast("bigint")))
-    marks = seconds.select("__second", (before - _interval(delay)).alias("__oldest"))
+    order = Window.orderBy("__second")
+    start = F.timestamp_micros(F.lit(newest).cast("bigint"))
+    so_far = F.greatest(F.max("__newest").over(order.rowsBetween(Window.unboundedPreceding, 0)), start)
+    before = F.greatest(F.max("__newest").over(order.rowsBetween(Window.unboundedPreceding, -1)), start)
+    return seconds.select("__second", so_far.alias("__newest"), (before - _interval(delay)).alias("__oldest"))
+
+
+def drop_late(batch: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The flows of a batch that were not late in the second of their arrival."""
     in_time = F.col("__oldest").isNull() | (F.col("time") >= F.col("__oldest"))
-    joined = batch.withColumn("__second", bucket_start("received_at", "second")).join(F.broadcast(marks), "__second")
-    return joined.filter(in_time).select(*batch.columns)
+    marks = F.broadcast(arrivals.select("__second", "__oldest"))
+    return batch.withColumn("__second", bucket_start("received_at", "second")).join(marks, "__second").filter(in_time).drop("__second", "__oldest")
 
 
 def _delete(df: DataFrame, path: str) -> None:
@@ -93,13 +99,14 @@ def _close_buckets(
     def advance(batch: DataFrame, left: DataFrame | None, path: str, batch_id: int) -> None:
         # The newest flow's own bucket is always open, so the open rows hold the largest time so far.
         newest = left.agg(_instant(F.max("time"))).first()[0] if left else None
-        end = F.greatest(F.max("time"), F.timestamp_micros(F.lit(newest).cast("bigint")))
-        closed = batch.agg(_instant(bucket_start(end - _interval(delay), resolution))).first()[0]
-        rows = drop_late(batch, newest, delay)
+        arrivals = _arrivals(batch, newest, delay).persist()
+        closed = arrivals.agg(_instant(bucket_start(F.max("__newest") - _interval(delay), resolution))).first()[0]
+        rows = drop_late(batch, arrivals).drop("received_at")
         rows = left.unionByName(rows) if left else rows
         is_open = F.col("time") >= F.timestamp_micros(F.lit(closed).cast("bigint"))
         write(rows.filter(~is_open), batch_id)
         rows.filter(is_open).write.mode("overwrite").parquet(path)
+        arrivals.unpersist()
 
     return _in_batches(stream, checkpoint, advance)
 

@@ -52,3 +52,13 @@ def test_tagged_days_drop_flows_late_within_a_long_batch(spark, tmp_path):
     assert sorted(tuple(r) for r in rows.select("route", "place", "hit").collect()) == [
         ("tag_28101m", 0, 1), ("tag_28101m", 1, 1), ("tag_all", 0, 1), ("tag_all", 1, 1)
     ]
+
+
+def test_arrivals_are_read_once_per_batch(spark, tmp_path):
+    at = lambda minute: START + timedelta(minutes=minute)
+    rows = [(at(t), at(t + 1), 1, "a", "d.example", "tls", 6, 443, 7, 1, "28101m", 1, 1, 1, 1, 1) for t in (0, 200)]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/in")
+    query = S.start_hourly_rollup(spark.readStream.schema(SCHEMA).parquet(f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/progress")
+    query.awaitTermination()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))
+    assert len(jobs) <= 9

@@ -152,10 +152,11 @@ _APART = "aggregate(zip_with(p.features, s.features, (x, y) -> (x - y) * (x - y)
 
 # Distances are cut into cells of twice the band's width.  After an empty cell a
 # new class starts in any case, so only runs of filled cells are walked in order.
-# Runs and classes are numbered over the whole table by counts per block of cells.
-# A run's classes are listed in short parts, since appending to an array copies it.
-_CLASSES = "array<struct<d:double,n:int>>"
-_OPENS = "a.start IS NULL OR x > a.start + step"
+# The walk keeps the classes' first distances only, in short parts, since
+# appending to an array copies it.  A class ends in the cell of its start or the
+# next one, so all hosts find theirs by cell.
+_STARTS = "struct<start:double,part:array<double>,parts:array<array<double>>>"
+_CELL = "CASE WHEN step > 0 THEN CAST(floor({d} / (2 * step)) AS BIGINT) ELSE 0L END"
 DISTANCE_BANDS_SQL = f"""CREATE OR REPLACE TEMPORARY FUNCTION distance_bands(seed STRING)
 RETURNS TABLE (ips STRING, distances DOUBLE, class INT)
 RETURN
@@ -170,32 +171,30 @@ hosts AS (
     ELSE sqrt(apart + CASE WHEN sums.ports = total.ports THEN 0D ELSE greatest(total.norm - shared, 0D) END) END, 9) AS d
   FROM sums CROSS JOIN total),
 width AS (SELECT max(d) / count(*) AS step FROM hosts),
-cells AS (
-  SELECT DISTINCT d, step, CASE WHEN step > 0 THEN CAST(floor(d / (2 * step)) AS BIGINT) ELSE 0L END AS cell FROM hosts CROSS JOIN width),
+placed AS (SELECT ip, d, step, {_CELL.format(d="d")} AS cell FROM hosts CROSS JOIN width),
+cells AS (SELECT DISTINCT d, step, cell FROM placed),
 cell_counts AS (SELECT cell div 4096 AS block, count(DISTINCT cell) AS n FROM cells GROUP BY cell div 4096),
 cells_before AS (SELECT block, coalesce(sum(n) OVER (ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0L) AS n FROM cell_counts),
 runs AS (
-  SELECT d, step, cell, cell - b.n - dense_rank() OVER (PARTITION BY cell div 4096 ORDER BY cell) AS run
+  SELECT d, step, cell - b.n - dense_rank() OVER (PARTITION BY cell div 4096 ORDER BY cell) AS run
   FROM cells JOIN cells_before b ON cell div 4096 = b.block),
-listed AS (SELECT run, min(cell) div 4096 AS block, min(step) AS step, array_sort(collect_list(d)) AS ds FROM runs GROUP BY run),
+listed AS (SELECT min(step) AS step, array_sort(collect_list(d)) AS ds FROM runs GROUP BY run),
 walked AS (
-  SELECT run, block, aggregate(ds,
-    CAST(struct(NULL, 0, array(), array()) AS struct<start:double,n:int,part:{_CLASSES},parts:array<{_CLASSES}>>),
-    (a, x) -> struct(
-      CASE WHEN {_OPENS} THEN x ELSE a.start END AS start,
-      CASE WHEN {_OPENS} THEN a.n + 1 ELSE a.n END AS n,
-      array_append(CASE WHEN size(a.part) < 1024 THEN a.part ELSE CAST(array() AS {_CLASSES}) END,
-                   struct(x AS d, CASE WHEN {_OPENS} THEN a.n + 1 ELSE a.n END AS n)) AS part,
-      CASE WHEN size(a.part) < 1024 THEN a.parts ELSE array_append(a.parts, a.part) END AS parts),
-    a -> struct(a.n AS n, flatten(array_append(a.parts, a.part)) AS classes)) AS w
+  SELECT step, explode(aggregate(ds, CAST(struct(NULL, array(), array()) AS {_STARTS}),
+    (a, x) -> CASE WHEN x <= a.start + step THEN a ELSE struct(
+      x AS start,
+      CASE WHEN size(a.part) < 128 THEN array_append(a.part, x) ELSE array(x) END AS part,
+      CASE WHEN size(a.part) < 128 THEN a.parts ELSE array_append(a.parts, a.part) END AS parts) END,
+    a -> flatten(array_append(a.parts, a.part)))) AS start
   FROM listed),
-class_counts AS (SELECT block, sum(w.n) AS n FROM walked GROUP BY block),
-classes_before AS (SELECT block, coalesce(sum(n) OVER (ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0L) AS n FROM class_counts),
-placed AS (
-  SELECT w.classes AS classes, b.n + coalesce(sum(w.n) OVER (PARTITION BY block ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0L) AS earlier
-  FROM walked JOIN classes_before b USING (block)),
-classes AS (SELECT c.d, CAST(earlier + c.n AS INT) AS class FROM placed LATERAL VIEW explode(classes) AS c)
-SELECT ip, hosts.d, class FROM hosts JOIN classes ON hosts.d = classes.d"""
+starts AS (SELECT DISTINCT start, {_CELL.format(d="start")} AS cell FROM walked),
+start_counts AS (SELECT cell div 4096 AS block, count(*) AS n FROM starts GROUP BY cell div 4096),
+starts_before AS (SELECT block, coalesce(sum(n) OVER (ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0L) AS n FROM start_counts),
+numbered AS (
+  SELECT start, cell, CAST(b.n + row_number() OVER (PARTITION BY cell div 4096 ORDER BY start) AS INT) AS class
+  FROM starts JOIN starts_before b ON cell div 4096 = b.block),
+classes AS (SELECT start, class, explode(array(cell, cell + 1)) AS cell FROM numbered)
+SELECT ip, d, class FROM placed JOIN classes USING (cell) WHERE d >= start AND d <= start + step"""
 
 
 def register_scalar_functions(spark: SparkSession) -> None:

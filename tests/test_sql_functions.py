@@ -2,11 +2,13 @@
 
 import ipaddress
 import random
+import time
 
 import pandas as pd
 import pytest
 
 from netlens.jobs import prefixes, profiles, sql_surface
+from netlens.operators import similarity
 from netlens.plans import sql_functions
 
 
@@ -183,3 +185,16 @@ def test_distance_bands_of_any_host(spark, sf001):
 def test_subnets_with_hosts_near_the_busiest_one(spark, sf001):
     rows = sql_surface.sql_table_functions(spark, sf001).collect()
     assert rows and all(r.hosts > 0 and 1 <= r.nearest_class <= r.farthest_class for r in rows)
+
+
+def test_distance_bands_of_many_close_hosts(spark):
+    """80,000 hosts without a gap and one far away are banded within a minute."""
+    n = 80_000
+    unused = ", ".join(f"0D AS {c}" for c in similarity.FEATURES if c != "traffic")
+    far = f"CASE WHEN id = {n} THEN {50 * n} ELSE id END"
+    spark.sql(f"SELECT CAST(id AS STRING) AS ip, 80L AS port, {unused}, CAST({far} AS DOUBLE) AS traffic FROM range({n + 1})").createOrReplaceTempView("close_hosts")
+    sql_functions.register_distance_bands(spark, "close_hosts")
+    begun = time.monotonic()
+    found = {r.ips: (r.distances, r["class"]) for r in spark.sql("SELECT * FROM distance_bands('0')").collect()}
+    assert time.monotonic() - begun < 60
+    assert {h: c for h, (_, c) in found.items()} == _walk({h: d for h, (d, _) in found.items()})

@@ -164,22 +164,24 @@ def start_host_sessions(
 
     A delayed flow goes to the session of its own time and may join two
     sessions.  A session is written once no flow within ``delay`` can reach it
-    any more; until then sessions are kept, not flows.  ``bytes`` adds up flows
-    that have both byte counts.
+    any more.  Flows are kept as they came until they are older than ``delay``
+    and only then joined, so a batch joins about as many flows as it brings.
+    ``bytes`` adds up flows that have both byte counts.
     """
 
     def advance(batch: DataFrame, left: DataFrame | None, path: str, batch_id: int) -> None:
-        flows = batch.select(
+        rows = batch.select(
             "site_id", "ip", F.col("time").alias("started"), F.col("time").alias("ended"), F.lit(1).cast("bigint").alias("flows"),
             rollups.both_bytes().alias("bytes"),
         )
         if left:
             # Sessions that the last batch closed are in its file too, which was their source.
             oldest, closed = _session_limits(left, delay, gap)
-            flows = left.filter(F.col("ended") >= closed).unionByName(flows.filter(F.col("started") >= oldest))
-        activity.merge_sessions(flows, gap).write.mode("overwrite").parquet(path)
+            rows = left.filter(F.col("ended") >= closed).unionByName(rows.filter(F.col("started") >= oldest))
+        oldest, closed = _session_limits(rows, delay, gap)
+        due = activity.merge_sessions(rows.filter(F.col("started") < oldest), gap)
+        due.unionByName(rows.filter(F.col("started") >= oldest)).write.mode("overwrite").parquet(path)
         merged = batch.sparkSession.read.parquet(path)
-        _, closed = _session_limits(merged, delay, gap)
         merged.filter(F.col("ended") < closed).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
     return _in_batches(stream, checkpoint, advance)

@@ -46,3 +46,11 @@ def test_sessions_wait_for_delayed_flows_and_are_written_once(spark, tmp_path):
     closed = [("a", 0, 50, 3, 6), ("b", 0, 0, 1, 2), ("b", 31, 31, 1, None), ("c", 0, 30, 3, 10)]
     assert _run(spark, incoming, tmp_path) == closed
     assert _run(spark, incoming, tmp_path) == closed
+
+
+def test_flows_are_joined_only_when_due(spark, tmp_path):
+    two_days = 48 * 60
+    _arrive(spark, tmp_path / "in", 1, [_flow(0), _flow(10), _flow(two_days + 20), _flow(two_days + 21)])
+    assert _run(spark, tmp_path / "in", tmp_path) == []
+    kept = spark.read.parquet(f"{tmp_path}/progress/open/0")
+    assert sorted(r.flows for r in kept.collect()) == [1, 1, 2]

@@ -60,6 +60,9 @@ def truncate(ts: str | dt.datetime, resolution: str) -> dt.datetime:
 
 def bucket_key(col, resolution: str) -> Column:
     """Compact text partition key of a bucket, e.g. '2026030514' for an hour."""
-    fmt = {"hour": "yyyyMMddHH", "day": "yyyyMMdd", "minute": "yyyyMMddHHmm"}[resolution]
+    if resolution == "day":  # cheaper than the date formatter
+        days = (F.unix_seconds(bucket_start(col, "day")) / 86_400).cast("int")
+        return F.replace(F.date_from_unix_date(days).cast("string"), F.lit("-"), F.lit(""))
+    fmt = {"hour": "yyyyMMddHH", "minute": "yyyyMMddHHmm"}[resolution]
     utc_wall = F.convert_timezone(None, F.lit("UTC"), bucket_start(col, resolution).cast("timestamp_ntz"))
     return F.date_format(utc_wall, fmt)

@@ -128,10 +128,19 @@ def rollup_app_share(df: DataFrame, resolution: str = "hour") -> DataFrame:
     return out.select(*APP_SHARE_COLUMNS)
 
 
+def has_route(routes: Sequence[tuple[str, str]] = TAG_ROUTES, col: str = "detection_history") -> Column:
+    """Whether a row feeds any route; never NULL."""
+    return F.coalesce(*[F.when(F.col(col).rlike(pat), F.lit(True)) for _, pat in routes], F.lit(False))
+
+
 def tag_routes(df: DataFrame, routes: Sequence[tuple[str, str]] = TAG_ROUTES, col: str = "detection_history") -> DataFrame:
-    """Add ``route``: one row per matching route (a row can feed several)."""
+    """Add ``route``: one row per matching route (a row can feed several).
+
+    Routes that don't match are dropped after the explode, not by a lambda
+    before it, which would keep the step out of generated code.
+    """
     matches = F.array(*[F.when(F.col(col).rlike(pat), F.lit(name)) for name, pat in routes])
-    return df.withColumn("route", F.explode(F.filter(matches, lambda r: r.isNotNull())))
+    return df.withColumn("route", F.explode(matches)).filter(F.col("route").isNotNull())
 
 
 def rollup_tagged_daily(df: DataFrame, routes: Sequence[tuple[str, str]] = TAG_ROUTES) -> DataFrame:

@@ -92,16 +92,21 @@ def _in_batches(stream: DataFrame, checkpoint: str, advance: Callable[[DataFrame
 
 
 def _close_buckets(
-    stream: DataFrame, checkpoint: str, resolution: str, delay: str, write: Callable[[DataFrame, int], None]
+    stream: DataFrame, checkpoint: str, resolution: str, delay: str, write: Callable[[DataFrame, int], None], wanted: Column | None = None
 ) -> StreamingQuery:
-    """Hand the flows in time of each closed hour or day to ``write``, all flows of a bucket at once."""
+    """Hand the flows in time of each closed hour or day to ``write``, all flows of a bucket at once.
+
+    Flows that are not ``wanted`` count for lateness only and are not kept, save the newest.
+    """
 
     def advance(batch: DataFrame, left: DataFrame | None, path: str, batch_id: int) -> None:
         # The newest flow's own bucket is always open, so the open rows hold the largest time so far.
         newest = left.agg(_instant(F.max("time"))).first()[0] if left else None
         arrivals = _arrivals(batch, newest, delay).persist()
-        closed = arrivals.agg(_instant(bucket_start(F.max("__newest") - _interval(delay), resolution))).first()[0]
-        rows = drop_late(batch, arrivals).drop("received_at")
+        latest = F.max("__newest")
+        newest, closed = arrivals.agg(_instant(latest), _instant(bucket_start(latest - _interval(delay), resolution))).first()
+        kept = batch if wanted is None else batch.filter(wanted | (F.col("time") == F.timestamp_micros(F.lit(newest).cast("bigint"))))
+        rows = drop_late(kept, arrivals).drop("received_at")
         rows = left.unionByName(rows) if left else rows
         is_open = F.col("time") >= F.timestamp_micros(F.lit(closed).cast("bigint"))
         write(rows.filter(~is_open), batch_id)
@@ -149,7 +154,7 @@ def start_tagged_fanout(
             .parquet(out_root)
         )
 
-    return _close_buckets(stream.drop("site_id"), checkpoint, "day", delay, write)
+    return _close_buckets(stream.drop("site_id"), checkpoint, "day", delay, write, rollups.has_route(routes))
 
 
 def read_tagged(spark, out_root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from netlens.functions.timefuncs import bucket_key
 from netlens.streaming import rollups as S
 
 COUNTERS = "bsc bigint, bcs bigint, pcs bigint, psc bigint, hit bigint"
@@ -17,10 +18,12 @@ HOUR = 60
 
 
 def _rows(spark, folder, start, files, bucket):
-    """Stream files of (minute of the flow, minute of its arrival) and count hits by bucket, restarting after each file."""
+    """Stream files of (minute of the flow, minute of its arrival, its tag if another) and count hits by bucket, restarting after each file."""
     at = lambda minute: START + timedelta(minutes=minute)
     for number, flows in enumerate(files):
-        rows = [(at(t), at(arrival), 1, "a", "d.example", "tls", 6, 443, 7, 1, "28101m", 1, 1, 1, 1, 1) for t, arrival in flows]
+        rows = [
+            (at(t), at(arrival), 1, "a", "d.example", "tls", 6, 443, 7, 1, tag[0] if tag else "28101m", 1, 1, 1, 1, 1) for t, arrival, *tag in flows
+        ]
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{folder}/in/{number}")
         for entry in os.scandir(f"{folder}/in/{number}"):
             os.utime(entry.path, (1_000_000 + number, 1_000_000 + number))
@@ -54,6 +57,27 @@ def test_tagged_days_drop_flows_late_within_a_long_batch(spark, tmp_path):
     ]
 
 
+def test_untagged_flows_are_not_kept_but_count_for_lateness(spark, tmp_path):
+    day = 24 * HOUR
+    files = [
+        [(10, 10), (day + 100, day + 101, None), (day + 200, day + 201, None)],
+        [(day + 20, day + 202), (day + 210, day + 211)],
+        [(2 * day + 100, 2 * day + 101)],
+    ]
+    rows = _rows(spark, tmp_path, S.start_tagged_fanout, files, day)
+    assert sorted(tuple(r) for r in rows.select("route", "place", "hit").collect()) == [
+        ("tag_28101m", 0, 1), ("tag_28101m", 1, 1), ("tag_all", 0, 1), ("tag_all", 1, 1)
+    ]
+    kept = spark.read.parquet(f"{tmp_path}/progress/open/0")
+    assert [r.time for r in kept.collect()] == [START + timedelta(minutes=day + 200)]
+
+
+def test_day_keys_are_utc_dates(spark):
+    times = [-1, 0, 1_772_409_599_999_999, 1_772_409_600_000_000]
+    rows = spark.createDataFrame([(t,) for t in times], "t bigint").select(bucket_key(F.timestamp_micros("t"), "day").alias("key"))
+    assert [r.key for r in rows.collect()] == ["19691231", "19700101", "20260301", "20260302"]
+
+
 def test_arrivals_are_read_once_per_batch(spark, tmp_path):
     at = lambda minute: START + timedelta(minutes=minute)
     rows = [(at(t), at(t + 1), 1, "a", "d.example", "tls", 6, 443, 7, 1, "28101m", 1, 1, 1, 1, 1) for t in (0, 200)]

flow_asn_daily_traffic: check addresses with one pattern, so that filters don't repeat the parsing

Symptom: with Spark's default settings, planning the query took more than 1,500 MB of driver memory over 10 MB of flows, and the run was stopped.
Evidence: each filter on a parsed address, and each "is not null" that Spark infers for a join key, held the whole parsing several times over; the plan of ip_asn_longest_prefix, which parses the same way, had 6.7 million characters.
Fix: with_inet matches the text with one pattern and gives plain structs, so such filters become a match of the text; the parsing needs no lambdas any more. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2812 -> 398 s, shuffle 0.80 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 123 -> 9 s, peak JVM execution memory of a task 264 -> 195 MB; at 6 GB of input CPU 10750 -> 1454 s, shuffle 5.42 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.39 GB, longest task 219 -> 10 s, peak JVM execution memory of a task 604 -> 512 MB; with hot keys, at 1 GB of input CPU 3034 -> 477 s, shuffle 0.80 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 138 -> 12 s, peak JVM execution memory of a task 264 -> 195 MB.

@@ -24,10 +24,19 @@ from pyspark.sql import functions as F
 
 MIN_LONG = -(1 << 63)
 
-_OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-_V4_RE = rf"^{_OCTET}(\.{_OCTET}){{3}}$"
-_HEX_GROUP_RE = r"^[0-9a-f]{1,4}$"
-_LEN_RE = r"^[0-9]{1,3}$"
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_V4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
+_V4_RE = rf"^{_V4}$"
+_HEX = "[0-9a-fA-F]{1,4}"
+# With "::", at most seven groups may stand; a dotted IPv4 tail takes the place of two.
+_V6_SHORT = rf"(?!(?::*{_HEX}\b){{8}}|(?::*{_HEX}\b){{7}}\.)(?:{_HEX}(?::{_HEX})*)?::(?:(?:{_HEX}:)*(?:{_HEX}|{_V4}))?"
+_V6 = rf"(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{6}}{_V4}|{_V6_SHORT})"
+# Mask lengths up to 32 and 128, in one to three digits.
+_V4_LEN = "(?:0?[0-2]?[0-9]|0?3[0-2])"
+_V6_LEN = "(?:0?[0-9]{1,2}|1[01][0-9]|12[0-8])"
+_ADDRESS_RE = rf"^\s*(?:{_V4}|{_V6})\s*\z"
+_PREFIX_RE = rf"^\s*(?:{_V4}(?:/{_V4_LEN})?|{_V6}(?:/{_V6_LEN})?)\s*\z"
+_WHITE_SPACE = " \t\n\x0b\f\r"
 
 INET_TYPE = "struct<family:int,hi:bigint,lo:bigint,masklen:int>"
 
@@ -59,23 +68,13 @@ def ukey(x: Column) -> Column:
     return x.bitwiseXOR(_long(MIN_LONG))
 
 
-def _strip(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
-
-
-def _v6_groups(addr: Column) -> Column:
-    """The eight hex groups of lower-case IPv6 text without a mask, or NULL."""
-    n_dc = F.size(F.split(addr, "::", -1)) - 1
-    left = F.substring_index(addr, "::", 1)
-    right = F.substring_index(addr, "::", -1)
-    lg = F.when(left == "", F.array().cast("array<string>")).otherwise(F.split(left, ":", -1))
-    rg = F.when(right == "", F.array().cast("array<string>")).otherwise(F.split(right, ":", -1))
-    full = F.when(n_dc == 0, F.split(addr, ":", -1)).when(
-        (n_dc == 1) & (F.size(lg) + F.size(rg) <= 7),
-        F.concat(lg, F.array_repeat(F.lit("0"), 8 - F.size(lg) - F.size(rg)), rg),
-    )
-    shape_ok = addr.rlike(r"^[0-9a-f:]+$") & ~addr.contains(":::") & (n_dc <= 1)
-    return F.when(shape_ok & (F.size(full) == 8), full)
+def _v6_digits(addr: Column) -> Column:
+    """The 32 hexadecimal digits of valid lower-case IPv6 text, a dotted IPv4 tail read as zeros."""
+    groups = F.regexp_replace(addr, r"[0-9]+\..*", "0:0")
+    missing = F.repeat(F.lit("0:"), 8 - F.regexp_count(groups, F.lit("[0-9a-f]+")))
+    full = F.replace(groups, F.lit("::"), F.concat(F.lit(":"), missing))
+    padded = F.regexp_replace(full, "([0-9a-f]+):?", "000$1:")
+    return F.regexp_replace(padded, ":?0*([0-9a-f]{4}):", "$1")
 
 
 def _v4_value(octets: Column) -> Column:
@@ -92,50 +91,38 @@ def with_inet(df: DataFrame, text_col: str, out: str, allow_mask: bool = True) -
     """Add ``out``, the parsed address struct of ``text_col`` (NULL if malformed).
 
     ``a.b.c.d``, ``a.b.c.d/n``, IPv6 text and ``v6/n`` are accepted; a missing
-    mask means a host (/32 or /128).  Host bits are kept.  The work is split
-    into successive projections so each sub-expression is computed once.
+    mask means a host (/32 or /128).  Host bits are kept.
+
+    One pattern decides whether the text is valid, so a filter on ``out`` being
+    there is pushed down as a match of the text, without the parsing.  The rest
+    is split into successive projections so each sub-expression is computed once.
     """
     tmp = f"__{out}"
     t = F.col(f"{tmp}_t")
-    df = df.withColumn(f"{tmp}_t", _strip(F.col(text_col)))
-    df = df.withColumn(f"{tmp}_a", F.lower(F.substring_index(t, "/", 1))).withColumn(
-        f"{tmp}_m",
-        F.when(t.contains("/"), F.when(F.size(F.split(t, "/", -1)) == 2, F.substring_index(t, "/", -1)).otherwise(F.lit("x"))),
-    )
-    a, m = F.col(f"{tmp}_a"), F.col(f"{tmp}_m")
-    # A dotted IPv4 tail of IPv6 text is parsed as two zero groups and added to the low word at the end.
-    df = df.withColumn(f"{tmp}_d", F.regexp_extract(a, f":({_V4_RE[1:-1]})$", 1))
-    df = df.withColumn(f"{tmp}_a", F.regexp_replace(a, f":{_V4_RE[1:]}", ":0:0"))
-    df = df.withColumn(f"{tmp}_v4", F.when(a.rlike(_V4_RE), F.split(a, r"\.")))
-    df = df.withColumn(f"{tmp}_g", F.when(F.col(f"{tmp}_v4").isNull(), _v6_groups(a)))
-    v4p, g = F.col(f"{tmp}_v4"), F.col(f"{tmp}_g")
-    g_ok = F.forall(g, lambda x: x.rlike(_HEX_GROUP_RE))
-    df = df.withColumn(
-        f"{tmp}_f", F.when(v4p.isNotNull(), F.lit(4)).when(g.isNotNull() & g_ok, F.lit(6))
-    )
-    fam = F.col(f"{tmp}_f")
-    w = F.when(fam == 4, F.lit(32)).otherwise(F.lit(128))
-    masklen = F.when(m.isNull(), w).when(m.rlike(_LEN_RE), m.cast("int"))
-    df = df.withColumn(f"{tmp}_len", F.when(fam.isNotNull() & (masklen <= w), masklen))
-    if not allow_mask:
-        df = df.withColumn(f"{tmp}_len", F.when(m.isNull(), F.col(f"{tmp}_len")))
-    ln = F.col(f"{tmp}_len")
-    v4 = _v4_value(v4p)
-    tail = F.col(f"{tmp}_d")
-    padded = F.transform(g, lambda x: F.lpad(x, 4, "0"))
-    v6_hi = F.conv(F.array_join(F.slice(padded, 1, 4), ""), 16, -10).cast("bigint")
-    v6_lo = F.conv(F.array_join(F.slice(padded, 5, 4), ""), 16, -10).cast("bigint")
+    df = df.withColumn(f"{tmp}_t", F.lower(F.btrim(text_col, F.lit(_WHITE_SPACE))))
+    addr = F.substring_index(t, "/", 1) if allow_mask else t
+    is_v6 = t.contains(":")
+    # IPv6 text may end in a dotted IPv4 address, which fills its last 32 bits.
+    df = df.withColumn(f"{tmp}_d", F.when(t.contains("."), F.split(F.substring_index(addr, ":", -1), r"\.")))
+    df = df.withColumn(f"{tmp}_x", F.when(is_v6, _v6_digits(addr)))
+    octets, digits = F.col(f"{tmp}_d"), F.col(f"{tmp}_x")
+
+    def word(start: int) -> Column:
+        return F.when(digits.isNull(), _long(0)).otherwise(F.conv(F.substring(digits, start, 16), 16, -10).cast("bigint"))
+
+    masklen = F.when(is_v6, F.lit(128)).otherwise(F.lit(32))
+    if allow_mask:
+        masklen = F.when(t.contains("/"), F.substring_index(t, "/", -1).cast("int")).otherwise(masklen)
     value = F.when(
-        ln.isNotNull(),
+        F.col(text_col).rlike(_PREFIX_RE if allow_mask else _ADDRESS_RE),
         F.struct(
-            fam.alias("family"),
-            F.when(fam == 4, _long(0)).otherwise(v6_hi).alias("hi"),
-            F.when(fam == 4, v4).when(tail == "", v6_lo).otherwise(v6_lo + _v4_value(F.split(tail, r"\."))).alias("lo"),
-            ln.alias("masklen"),
+            F.when(is_v6, F.lit(6)).otherwise(F.lit(4)).alias("family"),
+            word(1).alias("hi"),
+            (word(17) + F.when(octets.isNull(), _long(0)).otherwise(_v4_value(octets))).alias("lo"),
+            masklen.alias("masklen"),
         ),
-    ).cast(INET_TYPE)
-    df = df.withColumn(out, value)
-    return df.drop(*[f"{tmp}_{k}" for k in ("t", "a", "m", "d", "v4", "g", "f", "len")])
+    )
+    return df.withColumn(out, value).drop(f"{tmp}_t", f"{tmp}_d", f"{tmp}_x")
 
 
 def width(a) -> Column:
@@ -164,7 +151,7 @@ def network(a, masklen: Column | None = None) -> Column:
             a.lo.bitwiseAND(F.bitwise_not(lo_mask)).alias("lo"),
             m.alias("masklen"),
         ),
-    ).cast(INET_TYPE)
+    )
 
 
 def broadcast(a) -> Column:

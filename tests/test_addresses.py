@@ -5,6 +5,8 @@ import ipaddress
 import pandas as pd
 import pytest
 
+import brute_inet
+from netlens.functions.inet import with_inet
 from netlens.jobs import addresses
 
 
@@ -121,10 +123,30 @@ def test_sort_by_address(spark, odd):
 
 
 def test_ipv6_with_a_dotted_tail(spark):
-    from netlens.functions.inet import with_inet
-
     texts = ["::ffff:1.2.3.4", "64:ff9b::192.0.2.1", "1:2:3:4:5:6:7.8.9.10/120", "::1.2.3.256", "1:2:3:4:5:6:7:1.2.3.4"]
     rows = with_inet(spark.createDataFrame([(t,) for t in texts], "t string"), "t", "a").collect()
     same = with_inet(spark.createDataFrame([("::ffff:102:304",)], "t string"), "t", "a").first()
     assert rows[0].a == same.a
     assert [r.a and r.a.family for r in rows] == [6, 6, 6, None, None]
+
+
+def test_any_text_parses_as_in_plain_python(spark):
+    hosts = ["1.2.3.4", "01.2.3.4", "1.2.3", "::", "::1", "1::", ":1", "1:", ":::", "1::2::3", "2001:DB8::7", "1:2:3:4:5:6:7::", "::2:3:4:5:6:7:8",
+             "1:2:3:4:5:6:7:8", "1:2:3:4:5:6:7:8::", "1::2:3:4:5:6:7:8", "1:2:3:4:5:6:7", "12345::", "g::", "::4:5:6:7:8:1.2.3.4", "::3:4:5:6:7:8:1.2.3.4",
+             "1.2.3.4::", "ffff:ffff:ffff:ffff:ffff:ffff:ffff:ffff", "host-a", ""]
+    masks = ["", "/", "/0", "/008", "/32", "/032", "/33", "/128", "/129", "/0128", "/8/9", "/ 8", "/x"]
+    texts = [None, *(f"{space}{h}{m}{space}" for h in hosts for m in masks for space in ("", " \t\n"))]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for allow_mask in (True, False):
+        for r in with_inet(df, "t", "a", allow_mask).collect():
+            want = brute_inet.parse(r.t, allow_mask)
+            got = r.a and (r.a.family, (r.a.hi % 2**64 << 64) + r.a.lo % 2**64, r.a.masklen)
+            assert got == (want and (want[0].version, int(want[0]), want[1])), r.t
+
+
+def test_keeping_valid_addresses_matches_the_text_without_parsing_it(spark, sf001):
+    parsed = with_inet(spark.read.parquet(f"{sf001}/ip_hosts.parquet"), "ip", "a")
+    for kept in (parsed.where("a is not null"), parsed.where("a.family = 4")):
+        plan = kept._jdf.queryExecution().optimizedPlan().toString()
+        condition = plan[plan.index("Filter ") : plan.index("Relation ")]
+        assert "RLIKE" in condition and "split(" not in condition and "conv(" not in condition

ip_asn_longest_prefix: join the owners found to the hosts once, and look each address up once

Symptom: the query read and parsed the host table three times and joined the same addresses twice.
Evidence: 776,170 rows read for 253,780 hosts; the plan had 2 sort merge joins and 5 exchanges over them.
Fix: longest_prefix_match now returns the rows it was given with their owner, instead of a list of distinct addresses that callers join again. flow_asn_daily_traffic also leaves out hosts without a valid address before the lookup, so that its list of hosts is shuffled once. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1519 -> 285 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.03 GB, longest task 48 -> 8 s, peak JVM execution memory of a task 271 -> 199 MB; at 6 GB of input CPU 5408 -> 659 s, shuffle 0.48 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.19 GB, longest task 174 -> 24 s, peak JVM execution memory of a task 898 -> 805 MB; with hot keys, at 1 GB of input CPU 1419 -> 298 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.03 GB, longest task 45 -> 8 s, peak JVM execution memory of a task 271 -> 199 MB.

@@ -120,8 +120,8 @@ def _number_tie(with_org: bool = True) -> list:
     return tie + [F.col("organization").isNull(), F.col("organization")] if with_org else tie
 
 
-def _enriched(pairs: DataFrame, matched: DataFrame) -> DataFrame:
-    return pairs.join(matched, "addr", "left").select(
+def _enriched(matched: DataFrame) -> DataFrame:
+    return matched.select(
         "id",
         I.address_text(F.col("addr")).alias("network"),
         F.col("number").alias("asn_num"),
@@ -133,14 +133,14 @@ def ip_asn_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each address with the owner of the nearest preceding announced network, if it contains it."""
     pairs = _hosts(spark, tables_dir)
     matched = P.asof_prefix_match(pairs, "addr", _networks(spark, tables_dir), "net", ["number", "organization"], _number_tie())
-    return _enriched(pairs, matched)
+    return _enriched(pairs.join(matched, "addr", "left"))
 
 
 def ip_asn_longest_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each address with the owner of the most specific announced network containing it."""
     pairs = _hosts(spark, tables_dir)
     matched = P.longest_prefix_match(pairs, "addr", _networks(spark, tables_dir), "net", ["number", "organization"], _number_tie())
-    return _enriched(pairs, matched)
+    return _enriched(matched)
 
 
 def flow_asn_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,11 +161,11 @@ def flow_asn_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.sum(both_bytes()).alias("bytes"), F.count(F.lit(1)).alias("flows"))
         .checkpoint(eager=True)
     )
-    hosts = I.with_inet(per_host.select("ip").distinct(), "ip", "addr", allow_mask=False)
-    asn = P.longest_prefix_match(
-        hosts.filter(F.col("addr").isNotNull()), "addr", _networks(spark, tables_dir), "net", ["number"], _number_tie(False)
-    )
-    ip_asn = hosts.join(asn, "addr", "left").select("ip", F.col("number").alias("asn_num"))
+    # Hosts without a valid address need no lookup: the last join leaves their owner NULL.
+    known = per_host.select("ip").filter(F.col("ip").isNotNull()).distinct()
+    hosts = I.with_inet(known, "ip", "addr", allow_mask=False).filter(F.col("addr").isNotNull())
+    matched = P.longest_prefix_match(hosts, "addr", _networks(spark, tables_dir), "net", ["number"], _number_tie(False))
+    ip_asn = matched.select("ip", F.col("number").alias("asn_num"))
     return (
         per_host.join(ip_asn, "ip", "left")
         .groupBy("day", "asn_num")

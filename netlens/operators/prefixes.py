@@ -86,14 +86,12 @@ def containment_join(inner: DataFrame, inner_col: str, outer: DataFrame, outer_c
 def longest_prefix_match(
     addrs: DataFrame, addr_col: str, prefixes: DataFrame, prefix_col: str, payload: Sequence[str], tie: Sequence[Column]
 ) -> DataFrame:
-    """For each distinct address, the payload of the longest containing prefix.
+    """The rows of ``addrs`` with the payload of the longest prefix that contains their address.
 
-    ``tie`` orders equal-length candidates (smallest first).  Addresses with no
-    match get NULL payload.  Returns ``addr_col`` plus ``payload`` columns.
+    ``tie`` orders equal-length candidates (smallest first).  Rows with no
+    match get NULL payload.  Each distinct address is looked up once.
     """
-    distinct_addrs = addrs.select(addr_col).distinct()
-    lengths = _mask_lengths(prefixes, prefix_col)
-    keyed = masked_keys(distinct_addrs, addr_col, lengths)
+    keyed = masked_keys(addrs.select(addr_col).distinct(), addr_col, _mask_lengths(prefixes, prefix_col))
     pref = prefixes.select(
         I.network(prefix_col).alias("__onet"), F.struct(*[F.col(c) for c in payload]).alias("__pay"), *[t.alias(f"__t{i}") for i, t in enumerate(tie)]
     )
@@ -108,7 +106,7 @@ def longest_prefix_match(
         (-F.col("__len")).alias("l"), *[F.col(f"__t{i}").alias(f"t{i}") for i in range(len(tie))]
     )
     best = matched.groupBy(addr_col).agg(F.min_by("__pay", rank).alias("__best"))
-    return distinct_addrs.join(best, addr_col, "left").select(addr_col, *[F.col(f"__best.{c}").alias(c) for c in payload])
+    return addrs.join(best, addr_col, "left").select(*addrs.columns, *[F.col(f"__best.{c}").alias(c) for c in payload])
 
 
 def asof_prefix_match(

@@ -1,5 +1,6 @@
 """Prefix and enrichment jobs against plain-Python versions on small tables."""
 
+import datetime as dt
 from collections import Counter
 
 import pandas as pd
@@ -203,3 +204,31 @@ def test_filter_source_family(spark, request, folder):
             want[(r.db_name, _none(r.asn), r.cidr, _none(r.description))] += 1
     got = Counter(tuple(r) for r in prefixes.filter_source_family(spark, tables).collect())
     assert got == want
+
+
+def _small_tables(spark, folder, **tables):
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+NETWORKS = ([("11.0.0.0/8", 1, "a"), ("11.0.0.0/24", 3, "c"), ("11.0.0.0/24", 2, "b"), ("bad", 4, "d")], "network string, number long, organization string")
+
+
+def test_longest_prefix_keeps_repeated_and_unmatched_hosts(spark, tmp_path):
+    hosts = [(1, "11.0.0.10"), (1, " 11.0.0.10"), (2, "11.0.0.10"), (3, "11.9.0.1"), (4, "12.0.0.1"), (4, "::1"), (5, None), (6, "host-a")]
+    tables = _small_tables(spark, tmp_path, ip_hosts=(hosts, "id long, ip string"), asn_networks=NETWORKS)
+    found = prefixes.ip_asn_longest_prefix(spark, tables)
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        (1, "11.0.0.10", 2, "b"), (2, "11.0.0.10", 2, "b"), (3, "11.9.0.1", 1, "a"), (4, "12.0.0.1", None, None), (4, "::1", None, None)
+    ]
+    # Once for the distinct addresses that are looked up, once for the hosts that get the result.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [id#") == 2
+
+
+def test_daily_traffic_counts_hosts_without_an_address(spark, tmp_path):
+    day = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    flows = [(day, ip, 1, b) for ip, b in [("11.0.0.10", 1), ("11.0.0.10", None), (" 11.0.0.10", 4), ("12.0.0.1", 1), ("host-a", 1), (None, 1), (None, 2)]]
+    tables = _small_tables(spark, tmp_path, flows=(flows, "time timestamp, ip string, bsc long, bcs long"), asn_networks=NETWORKS)
+    got = prefixes.flow_asn_daily_traffic(spark, tables).select("asn_num", "bytes", "flows", "hosts").collect()
+    assert {tuple(r) for r in got} == {(2, 7, 3, 2), (None, 9, 4, 3)}
